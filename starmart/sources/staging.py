@@ -7,6 +7,7 @@ a file with another layout fails instead of silently changing types.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass
 class Staging:
-    """The staged tables of one load, read lazily from a folder."""
+    """The staged tables of one load, read lazily.
+
+    By default each table is ``<folder>/<table>.parquet``; ``reader`` may
+    instead supply tables from elsewhere, such as the warehouse catalog.
+    """
 
     spark: SparkSession
     folder: str
+    reader: Callable[[str], DataFrame] | None = None
 
     def table(self, name: str) -> DataFrame:
+        if self.reader is not None:
+            return self.reader(name)
         return read_table(self.spark, self.folder, name)
 
     @property

@@ -103,7 +103,7 @@ class Warehouse:
         return self.spark.table(self.qualified(layer, name))
 
     def has_table(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.namespace(layer))
+        return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}")
 
     def drop_tables(self, layer: str, names: Iterable[str]) -> list[str]:
         """Drop the named tables of a layer if present; returns those dropped."""
