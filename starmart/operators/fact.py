@@ -96,3 +96,32 @@ def dropped_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> D
               .when(F.col("_known").isNull(), F.lit("unknown_product")))
     return (j.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("OrderDetailID", "OrderID", "ProductID", "reason"))
+
+
+def fact_lines_with_landing(lines: DataFrame, orders: DataFrame,
+                            products: DataFrame) -> DataFrame:
+    """Fact rows with when their line and their order header landed."""
+    o = (orders.where(F.col("OrderDate").isNotNull())
+         .select("OrderID", "OrderDate", "CustomerID",
+                 F.col("landed_at").alias("order_landed_at")))
+    p = products.select("ProductID", "Price")
+    return (lines.select("OrderID", "ProductID", "Quantity",
+                         F.col("landed_at").alias("line_landed_at"))
+            .join(o, "OrderID").join(p, "ProductID")
+            .select("OrderID", "OrderDate", "CustomerID", "order_landed_at", "line_landed_at",
+                    line_value(F.col("Quantity"), F.col("Price")).alias("FinalPrice")))
+
+
+def incremental_fact_lines(old_lines: DataFrame, new_lines: DataFrame, old_orders: DataFrame,
+                           new_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Fact rows that a new batch adds to a fact built from the old batch.
+
+    Every fact row pairs one line with one order header; the rows not yet in
+    the fact are exactly those where the line or the header is new: new
+    lines with any header, plus old lines with new headers (late matches).
+    Together with the old fact this is the fact over both batches, as a
+    multiset.
+    """
+    all_orders = old_orders.unionByName(new_orders)
+    return fact_lines(new_lines, all_orders, products).unionByName(
+        fact_lines(old_lines, new_orders, products))
