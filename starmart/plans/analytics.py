@@ -18,12 +18,14 @@ from starmart.plans.inputs import StarInputs
 
 def revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
     s = StarInputs(spark, source_dir)
-    return trends.revenue_running_total(q.monthly_sales(v.v_sales_trends(s.fact, s.dim_date)))
+    return trends.revenue_running_total(q.monthly_sales(v.v_sales_trends_by_order_date(
+        s.fact_lines)))
 
 
 def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     s = StarInputs(spark, source_dir)
-    return trends.month_over_month_growth(q.monthly_sales(v.v_sales_trends(s.fact, s.dim_date)))
+    return trends.month_over_month_growth(q.monthly_sales(v.v_sales_trends_by_order_date(
+        s.fact_lines)))
 
 
 def late_revenue_restatement(spark: SparkSession, source_dir: str,
@@ -62,7 +64,7 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     fact_rev = q.total_revenue(s.fact_lines).scalar()
     cat_rev = (q.category_sales(v.v_sales_by_category(s.fact_lines, s.dim_categories))
                .select(F.sum("TotalSales").cast("decimal(30,2)")).scalar())
-    month_rev = (q.monthly_sales(v.v_sales_trends(s.fact, s.dim_date))
+    month_rev = (q.monthly_sales(v.v_sales_trends_by_order_date(s.fact_lines))
                  .select(F.sum("MonthlySales").cast("decimal(30,2)")).scalar())
     row = spark.range(1).select(
         staged.alias("staged_lines"), fact_n.alias("fact_lines"),

@@ -20,8 +20,7 @@ def v_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def v_sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = StarInputs(spark, source_dir)
-    return v.v_sales_trends(s.fact, s.dim_date)
+    return v.v_sales_trends_by_order_date(StarInputs(spark, source_dir).fact_lines)
 
 
 def v_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
