@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import am_pm, day_name, day_of_week, month_start
 from starmart.operators.ranking import count_below
+from starmart.session import checkpoint_root
 
 
 
@@ -34,6 +35,14 @@ def _lines() -> F.Column:
     return F.count(F.lit(1))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame that several later steps read to the shared checkpoint
+    folder, so they read it back instead of recomputing its lineage (and a
+    lost executor does not force a recomputation either)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _unique_members(members: DataFrame, key: str, *cols: str) -> DataFrame:
     """One row per key of an entity table whose repeated rows are copies."""
     return members.select(key, *cols).dropDuplicates([key])
@@ -48,11 +57,16 @@ def employee_sales(fact: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def customer_activity(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    known = fact.join(customers.select("CustomerID"), "CustomerID", "left_semi")
-    return known.groupBy("CustomerID").agg(
+    """Per listed customer: revenue, quantity, orders, first and last order date.
+
+    The fact is aggregated per CustomerID first and only then semi-joined to
+    the customer list, so the join meets one row per customer.
+    """
+    per = fact.groupBy("CustomerID").agg(
         _revenue().alias("Revenue"), _quantity().alias("Quantity"), _orders().alias("Orders"),
         F.to_date(F.min("OrderDate")).alias("FirstOrderDate"),
         F.to_date(F.max("OrderDate")).alias("LastOrderDate"))
+    return per.join(customers.select("CustomerID"), "CustomerID", "left_semi")
 
 
 def supplier_sales(fact: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -131,18 +145,19 @@ def supplier_country_sales(fact: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def employee_monthly_rank(fact: DataFrame, employees: DataFrame) -> DataFrame:
-    known = fact.join(employees.select("EmployeeID"), "EmployeeID", "left_semi")
-    per = (known.groupBy(month_start("OrderDate").alias("YearMonth"), "EmployeeID")
-           .agg(_revenue().alias("Revenue")))
+    per = (fact.groupBy(month_start("OrderDate").alias("YearMonth"), "EmployeeID")
+           .agg(_revenue().alias("Revenue"))
+           .join(employees.select("EmployeeID"), "EmployeeID", "left_semi"))
     w = Window.partitionBy("YearMonth").orderBy(F.desc_nulls_last("Revenue"))
-    return per.withColumn("rank", F.rank().over(w).cast("int"))
+    return per.select("YearMonth", "EmployeeID", "Revenue",
+                      F.rank().over(w).cast("int").alias("rank"))
 
 
 def top_customers(fact: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The n customers with the highest revenue (a top-k report)."""
     names = _unique_members(customers, "CustomerID", "CustomerName")
-    per = (fact.join(customers.select("CustomerID"), "CustomerID", "left_semi")
-           .groupBy("CustomerID").agg(_revenue().alias("Revenue")))
+    per = (fact.groupBy("CustomerID").agg(_revenue().alias("Revenue"))
+           .join(customers.select("CustomerID"), "CustomerID", "left_semi"))
     order = [F.desc_nulls_last("Revenue"), F.asc("CustomerID")]
     top = per.orderBy(*order).limit(n)
     return (top.join(names, "CustomerID")
@@ -237,8 +252,8 @@ def customer_rfm_scores(fact: DataFrame) -> DataFrame:
         F.datediff(latest, F.to_date(F.max("OrderDate"))).cast("int").alias("Recency"),
         F.count_distinct("OrderID").alias("Frequency"),
         F.coalesce(F.sum("FinalPrice"), F.lit(0)).cast("decimal(20,2)").alias("Monetary"))
+    per = materialize(per.withColumn("_negR", -F.col("Recency")))
     total = per.select(F.count(F.lit(1))).scalar()
-    per = per.withColumn("_negR", -F.col("Recency"))
 
     def score(w: str) -> F.Column:
         return (F.lit(1) + F.floor(F.lit(5) * F.col(w) / total)).cast("int")

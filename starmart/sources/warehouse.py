@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.schemas import STAGING, STAR, TableSpec
 from starmart.session import new_run_id, warehouse_root
@@ -94,6 +94,28 @@ class Warehouse:
             self.register(layer, name, path)
         return written
 
+    def publish_split(self, df: DataFrame, flag: Column, layer: str, if_true: str,
+                      if_false: str, run_id: str | None = None) -> dict[str, DataFrame]:
+        """Write rows once, split by a boolean into two tables.
+
+        One pass over the input writes both sides (as the two partitions of
+        one folder); each side is then registered as its own table.  Both
+        folders always exist, so an empty side is an empty table.
+        """
+        run_id = run_id or new_run_id()
+        self.create_namespaces()
+        base = self.new_location(layer, if_false, run_id)
+        df.withColumn("_side", flag).write.partitionBy("_side").mode("errorifexists") \
+            .parquet(base)
+        empty = self.spark.createDataFrame([], df.schema)
+        written = {}
+        for value, name in ((True, if_true), (False, if_false)):
+            path = f"{base}/_side={str(value).lower()}"
+            empty.write.mode("append").parquet(path)
+            written[name] = self.spark.read.schema(df.schema).parquet(path)
+            self.register(layer, name, path)
+        return written
+
     def register(self, layer: str, name: str, path: str) -> None:
         table = self.qualified(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
