@@ -122,8 +122,17 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
 
     def table(self, layer: str, name: str) -> DataFrame:
+        """A saved table or view by layer and name (always qualified)."""
         return self.spark.table(self.qualified(layer, name))
 
+    def insert_into(self, df: DataFrame, layer: str, name: str,
+                    overwrite: bool = False) -> DataFrame:
+        """Append (or overwrite) rows into a declared table by column position,
+        converting to its declared types; a VARCHAR(n) column rejects longer
+        text.  Returns the table."""
+        df.write.insertInto(self.qualified(layer, name), overwrite=overwrite)
+        return self.table(layer, name)
+
     def has_table(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}")
 
