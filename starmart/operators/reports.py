@@ -49,7 +49,8 @@ def _unique_members(members: DataFrame, key: str, *cols: str) -> DataFrame:
 
 
 def employee_sales(fact: DataFrame, employees: DataFrame) -> DataFrame:
-    per = fact.groupBy("EmployeeID").agg(_revenue().alias("Revenue"), _quantity().alias("Quantity"),
+    per = fact.groupBy("EmployeeID").agg(_revenue().alias("Revenue"),
+                                         _quantity().alias("Quantity"),
                                          _orders().alias("Orders"))
     names = _unique_members(employees, "EmployeeID", "LastName", "FirstName")
     return per.join(names, "EmployeeID").select("EmployeeID", "LastName", "FirstName",
@@ -70,7 +71,8 @@ def customer_activity(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def supplier_sales(fact: DataFrame, suppliers: DataFrame) -> DataFrame:
-    per = fact.groupBy("SupplierID").agg(_revenue().alias("Revenue"), _quantity().alias("Quantity"),
+    per = fact.groupBy("SupplierID").agg(_revenue().alias("Revenue"),
+                                         _quantity().alias("Quantity"),
                                          _orders().alias("Orders"))
     names = _unique_members(suppliers, "SupplierID", "SupplierName")
     return per.join(names, "SupplierID").select("SupplierID", "SupplierName", "Revenue",
@@ -80,7 +82,8 @@ def supplier_sales(fact: DataFrame, suppliers: DataFrame) -> DataFrame:
 def hourly_sales(fact: DataFrame) -> DataFrame:
     hour = F.hour("OrderDate").cast("int")
     return (fact.groupBy(hour.alias("hour"))
-            .agg(_revenue().alias("Revenue"), _quantity().alias("Quantity"), _orders().alias("Orders"))
+            .agg(_revenue().alias("Revenue"), _quantity().alias("Quantity"),
+                 _orders().alias("Orders"))
             .select("hour", am_pm(F.col("hour")).alias("ampm"), "Revenue", "Quantity",
                     "Orders"))
 
@@ -103,7 +106,8 @@ def weekday_sales(fact: DataFrame) -> DataFrame:
 def quarterly_sales(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(F.year("OrderDate").cast("int").alias("year"),
                          F.quarter("OrderDate").cast("int").alias("quarter"))
-            .agg(_revenue().alias("Revenue"), _quantity().alias("Quantity"), _orders().alias("Orders")))
+            .agg(_revenue().alias("Revenue"), _quantity().alias("Quantity"),
+                 _orders().alias("Orders")))
 
 
 def country_month_revenue(fact: DataFrame, customers: DataFrame) -> DataFrame:

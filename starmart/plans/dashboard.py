@@ -11,6 +11,7 @@ from starmart.operators.fact import fact_lines
 from starmart.plans.inputs import StarInputs
 from starmart.plans.star import build_star
 from starmart.sources.staging import Staging
+from starmart.session import checkpoint_root
 from starmart.sources.warehouse import DWH_LAYER, Warehouse
 
 
@@ -75,20 +76,18 @@ def total_revenue_whole_units(spark: SparkSession, source_dir: str) -> DataFrame
 def refresh_dashboard(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Recompute the dashboard from the saved star and save the five charts.
 
-    Returns the headline tiles (revenue, orders, customers) in one row.
+    The fact is read twice: once for the chart rollups (grouping sets, then
+    written to the shared checkpoint folder because five charts read them)
+    and once for the headline tiles, which need exact distinct orders.
+    Returns the tiles (revenue, orders, customers) in one row.
     """
     fact = warehouse.table(DWH_LAYER, "fact_orderdetails")
-    by_category = v.v_sales_by_category(fact, warehouse.table(DWH_LAYER, "dim_categories"))
-    trends = v.v_sales_trends(fact, warehouse.table(DWH_LAYER, "dim_date"))
-    products = v.v_top_products(fact, warehouse.table(DWH_LAYER, "dim_products"))
-    customers = v.v_customer_metrics(fact, warehouse.table(DWH_LAYER, "dim_customers"))
-    charts = {
-        "chart_category_sales": q.category_sales(by_category),
-        "chart_top_products": q.top_products(products),
-        "chart_country_revenue": q.country_revenue(customers),
-        "chart_monthly_customers": q.monthly_customers(trends),
-        "chart_monthly_sales": q.monthly_sales(trends),
-    }
+    checkpoint_root(spark)
+    rollups = q.chart_rollups(fact).checkpoint(eager=True)
+    charts = q.charts_from_rollups(
+        rollups, warehouse.table(DWH_LAYER, "dim_categories"),
+        warehouse.table(DWH_LAYER, "dim_date"), warehouse.table(DWH_LAYER, "dim_products"),
+        warehouse.table(DWH_LAYER, "dim_customers"))
     warehouse.publish(charts, DWH_LAYER)
     return q.headline_tiles(fact)
 

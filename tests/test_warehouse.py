@@ -9,7 +9,7 @@ from starmart.plans.star import build_star
 from starmart.schemas import STAGING
 from starmart.sources.staging import Staging
 from starmart.sources.warehouse import DWH_LAYER, STAGING_LAYER, Warehouse
-from tests.conftest import data_dir
+from tests.conftest import canonical, data_dir
 from tests.helpers import frame, ts
 
 
@@ -54,3 +54,21 @@ def test_loads_work_in_any_order(spark, tmp_path):
     w.publish({"stg_products": products, "stg_orders": orders}, STAGING_LAYER)
     s = Staging(spark, w.root, reader=lambda n: w.table(STAGING_LAYER, n))
     assert s.products.count() == 1 and s.orders.count() == 1
+
+
+def test_refreshed_charts_equal_the_charts_over_staging(spark, tmp_path):
+    from starmart.plans import dashboard
+    folder = data_dir("odd")
+    w = fresh(spark, tmp_path, "refresh")
+    build_star(spark, Staging(spark, folder), w)
+    tiles = dashboard.refresh_dashboard(spark, w).collect()
+    assert tiles == dashboard.dashboard_refresh(spark, folder).collect()
+    pairs = {"chart_category_sales": dashboard.category_sales,
+             "chart_top_products": dashboard.top_products,
+             "chart_country_revenue": dashboard.country_revenue,
+             "chart_monthly_customers": dashboard.monthly_customers,
+             "chart_monthly_sales": dashboard.monthly_sales}
+    for table, job in pairs.items():
+        saved = canonical(w.table(DWH_LAYER, table).collect())
+        direct = canonical(job(spark, folder).collect())
+        assert saved == direct, table
