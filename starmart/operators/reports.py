@@ -296,3 +296,23 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
 def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return (orders.groupBy("OrderID").agg(F.count(F.lit(1)).alias("header_rows"))
             .join(lines.select("OrderID"), "OrderID", "left_anti"))
+
+
+def category_country_mix(fact: DataFrame, customers: DataFrame,
+                         categories: DataFrame) -> DataFrame:
+    """Each category name's share of a customer country's revenue.
+
+    Fact rows count once each, for listed customers and known categories.
+    The fact is reduced to one row per (customer, category id) before the
+    joins; the country total is a window over one country's categories.
+    """
+    per = (fact.groupBy("CustomerID", "CategoryID")
+           .agg(F.sum("FinalPrice").alias("_rev")))
+    countries = _unique_members(customers, "CustomerID", "Country")
+    names = _unique_members(categories, "CategoryID", "CategoryName")
+    g = (per.join(countries, "CustomerID").join(names, "CategoryID")
+         .groupBy("Country", "CategoryName")
+         .agg(F.sum("_rev").cast("decimal(20,2)").alias("Revenue")))
+    total = F.sum("Revenue").over(Window.partitionBy("Country"))
+    share = F.when(total != 0, F.col("Revenue").cast("double") / total.cast("double"))
+    return g.select("Country", "CategoryName", "Revenue", share.alias("Share"))

@@ -126,3 +126,9 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Staging(spark, source_dir)
     return r.orders_without_lines(s.orders, s.order_details)
+
+
+def category_country_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category revenue mix per customer country."""
+    s = StarInputs(spark, source_dir)
+    return r.category_country_mix(s.fact_lines, s.staging.customers, s.staging.categories)

@@ -223,3 +223,16 @@ ORDERS_WITHOUT_LINES_SQL = """
 SELECT OrderID, CAST(count(*) AS BIGINT) AS header_rows FROM stg_orders o
 WHERE NOT EXISTS (SELECT 1 FROM stg_order_details d WHERE d.OrderID = o.OrderID)
 GROUP BY OrderID"""
+
+CATEGORY_COUNTRY_MIX_SQL = STAR_CTES + """
+, c AS (SELECT DISTINCT CustomerID, Country FROM stg_customers),
+g AS (
+  SELECT c.Country, k.CategoryName, CAST(sum(f.FinalPrice) AS DECIMAL(20,2)) AS Revenue
+  FROM fact f JOIN c ON f.CustomerID = c.CustomerID
+  JOIN stg_categories k ON f.CategoryID = k.CategoryID
+  GROUP BY c.Country, k.CategoryName)
+SELECT Country, CategoryName, Revenue,
+       CASE WHEN sum(Revenue) OVER (PARTITION BY Country) <> 0
+            THEN CAST(Revenue AS DOUBLE) / CAST(sum(Revenue) OVER (PARTITION BY Country) AS DOUBLE)
+       END AS Share
+FROM g"""
