@@ -38,3 +38,31 @@ def test_scan_reads_only_needed_columns(spark):
 def test_undated_orders_filter_reaches_the_scan(spark):
     p = plan(dashboard.total_revenue(spark, data_dir("sf0.001")))
     assert "IsNotNull(OrderDate)" in p
+
+
+def test_results_hold_when_no_side_may_be_broadcast(spark):
+    """Large data takes the sort-merge path with adaptive skew splitting; the
+    answers must not depend on the join strategy.  Only the calendars keep
+    their broadcast hint (their size is bounded by the calendar)."""
+    from tests.conftest import canonical
+    folder = data_dir("sf0.01")
+    jobs = [dashboard.category_sales, dashboard.country_revenue, reports.customer_activity,
+            history.fact_price_at_order_time, analytics.co_purchased_product_pairs]
+    baseline = {j.__name__: canonical(j(spark, folder).collect()) for j in jobs}
+    keys = ["spark.sql.autoBroadcastJoinThreshold",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        for j in jobs:
+            df = j(spark, folder)
+            if j is dashboard.country_revenue:
+                assert "SortMergeJoin" in plan(df)
+            assert canonical(df.collect()) == baseline[j.__name__], j.__name__
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
