@@ -169,6 +169,25 @@ def top_customers(fact: DataFrame, customers: DataFrame, n: int = 10) -> DataFra
                     "CustomerID", "CustomerName", "Revenue"))
 
 
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int,
+                    salt_buckets: int = 64, salt_col: str | None = None) -> DataFrame:
+    """Exact top-k rows per group, with a ``rank`` column 1..k.
+
+    A plain window over each group would put a group holding a third of all
+    rows into one task.  Instead rows are first ranked within (group, salt)
+    sub-groups, salted by a hash of ``salt_col``, keeping k per sub-group;
+    the final ranking per group then sees at most k × ``salt_buckets`` rows.
+    """
+    salt = F.abs(F.xxhash64(F.col(salt_col or group))) % salt_buckets
+    first = Window.partitionBy(group, "_salt").orderBy(*order)
+    candidates = (df.withColumn("_salt", salt)
+                  .withColumn("_r", F.row_number().over(first))
+                  .where(F.col("_r") <= k).drop("_r", "_salt"))
+    final = Window.partitionBy(group).orderBy(*order)
+    return (candidates.withColumn("rank", F.row_number().over(final).cast("int"))
+            .where(F.col("rank") <= k))
+
+
 def top_products_per_category(fact: DataFrame, categories: DataFrame, products: DataFrame,
                               n: int = 3) -> DataFrame:
     """The n highest-revenue products (by id) within each category name."""
@@ -176,9 +195,8 @@ def top_products_per_category(fact: DataFrame, categories: DataFrame, products:
            .join(categories.select("CategoryID", "CategoryName"), "CategoryID")
            .groupBy("CategoryName", "ProductID")
            .agg(F.sum("_rev").cast("decimal(20,2)").alias("Revenue")))
-    w = Window.partitionBy("CategoryName").orderBy(F.desc_nulls_last("Revenue"),
-                                                   F.asc("ProductID"))
-    top = per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    top = top_k_per_group(per, "CategoryName", [F.desc_nulls_last("Revenue"), F.asc("ProductID")],
+                          n, salt_col="ProductID")
     names = _unique_members(products, "ProductID", "ProductName")
     return top.join(names, "ProductID", "left").select("CategoryName", "rank", "ProductID",
                                                        "ProductName", "Revenue")
