@@ -25,10 +25,11 @@ def approx_quantity_percentiles(fact: DataFrame, categories: DataFrame,
     """Median and 90th percentile of line quantity per category name.
 
     The rank error is at most 1/``accuracy`` of the group's lines.  The
-    category list is a fixed reference table of a few rows, so it is
-    broadcast.
+    category list is joined before aggregating because quantile sketches
+    cannot be merged across ids afterwards; Spark broadcasts it when its
+    measured size allows.
     """
-    names = F.broadcast(categories.select("CategoryID", "CategoryName"))
+    names = categories.select("CategoryID", "CategoryName")
     q = F.percentile_approx("Quantity", [0.5, 0.9], accuracy)
     return (fact.where(F.col("Quantity").isNotNull()).join(names, "CategoryID")
             .groupBy("CategoryName")
