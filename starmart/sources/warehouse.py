@@ -15,6 +15,7 @@ replaces the whole set together.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,15 @@ from starmart.session import new_run_id, warehouse_root
 
 Builder = Callable[[dict[str, DataFrame]], DataFrame]
 
+
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list[object]:
+    """Run independent Spark actions from a few threads, so small jobs overlap
+    instead of queueing; the first failure is raised."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
 STAGING_LAYER = "staging"
 DWH_LAYER = "dwh"
 
@@ -75,24 +85,32 @@ class Warehouse:
                 run_id: str | None = None) -> dict[str, DataFrame]:
         """Write each frame to a fresh folder, then repoint the catalog tables.
 
-        Frames are written in the mapping's order.  A value may be a builder
-        that receives the tables written so far, read back from storage, so a
-        fact is keyed against the saved calendars rather than a recomputation.
-        Returns every written table, read back from its new folder.
+        Plain frames are independent and are written concurrently (separate
+        Spark jobs sharing the cluster).  A value may instead be a builder,
+        run afterwards in the mapping's order with the tables written so far,
+        read back from storage, so a fact is keyed against the saved calendars
+        rather than a recomputation.  Returns every written table, read back
+        from its new folder.
         """
         run_id = run_id or new_run_id()
         self.create_namespaces()
         written: dict[str, DataFrame] = {}
-        locations: dict[str, str] = {}
+        locations = {name: self.new_location(layer, name, run_id) for name in frames}
+
+        def write(name: str, df: DataFrame) -> None:
+            df.write.mode("errorifexists").parquet(locations[name])
+
+        ready = {n: f for n, f in frames.items() if not callable(f)}
+        run_concurrently([lambda n=n, f=f: write(n, f) for n, f in ready.items()])
+        for name in ready:
+            written[name] = self.spark.read.parquet(locations[name])
         for name, frame in frames.items():
-            df = frame(written) if callable(frame) else frame
-            path = self.new_location(layer, name, run_id)
-            df.write.mode("errorifexists").parquet(path)
-            locations[name] = path
-            written[name] = self.spark.read.parquet(path)
+            if callable(frame):
+                write(name, frame(written))
+                written[name] = self.spark.read.parquet(locations[name])
         for name, path in locations.items():
             self.register(layer, name, path)
-        return written
+        return {name: written[name] for name in frames}
 
     def publish_split(self, df: DataFrame, flag: Column, layer: str, if_true: str,
                       if_false: str, run_id: str | None = None) -> dict[str, DataFrame]:
