@@ -1,8 +1,9 @@
 """Exact money arithmetic.
 
 Line values are decimal products of a whole quantity and a two-decimal
-price, cast to the fact's ``decimal(10,2)``.  Under ANSI mode an overflow
-raises instead of turning into NULL.  Doubles are never summed.
+price, cast to the fact's ``decimal(10,2)``.  A value that does not fit
+raises an error whatever the session's ANSI setting, instead of turning
+into NULL.  Doubles are never summed.
 """
 
 from __future__ import annotations
@@ -13,9 +14,17 @@ from pyspark.sql import functions as F
 MONEY = "decimal(10,2)"
 
 
+def checked_cast(value: Column, dtype: str, what: str) -> Column:
+    """Cast that raises, rather than yielding NULL, when a non-NULL value does
+    not convert."""
+    cast = value.try_cast(dtype)
+    return F.when(value.isNotNull() & cast.isNull(),
+                  F.raise_error(F.lit(f"{what} does not fit {dtype}"))).otherwise(cast)
+
+
 def line_value(quantity: Column, price: Column) -> Column:
     """Quantity × price, exact; NULL when either is NULL."""
-    return (quantity * price).cast(MONEY)
+    return checked_cast(quantity * price, MONEY, "line value")
 
 
 def whole_units(price: Column) -> Column:
