@@ -135,9 +135,14 @@ class Warehouse:
         return written
 
     def register(self, layer: str, name: str, path: str) -> None:
+        """Point a catalog table at a folder: one metadata change when the table
+        exists, so readers never find it missing; created otherwise."""
         table = self.qualified(layer, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        if self.has_table(layer, name):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {table}")
+        else:
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
 
     def table(self, layer: str, name: str) -> DataFrame:
         """A saved table or view by layer and name (always qualified)."""
