@@ -93,3 +93,19 @@ def test_forecast_and_segments_have_expected_shape(spark):
         .select("CustomerID").distinct().count()
     assert seg.count() == buyers
     assert seg.select("Segment").distinct().count() <= 4
+
+
+def test_forecast_beats_a_flat_forecast_on_held_out_months(spark):
+    from starmart.operators import modeling
+    fact = StarInputs(spark, data_dir("sf0.01")).fact_lines
+    monthly = {r.YearMonth: float(r.Revenue) for r in modeling.monthly_revenue(fact).collect()}
+    months = sorted(monthly)
+    held = months[-6:]
+    train = fact.where(F.trunc(F.to_date("OrderDate"), "month") < F.lit(held[0]))
+    fc = {r.YearMonth: r.Forecast for r in
+          modeling.revenue_forecast(train, horizon=6).where("kind = 'forecast'").collect()}
+    assert sorted(fc) == held
+    flat = sum(monthly[m] for m in months[-18:-6]) / 12
+    model_error = sum(abs(fc[m] - monthly[m]) for m in held)
+    flat_error = sum(abs(flat - monthly[m]) for m in held)
+    assert model_error < flat_error
