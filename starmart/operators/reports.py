@@ -334,3 +334,18 @@ def category_country_mix(fact: DataFrame, customers: DataFrame,
     total = F.sum("Revenue").over(Window.partitionBy("Country"))
     share = F.when(total != 0, F.col("Revenue").cast("double") / total.cast("double"))
     return g.select("Country", "CategoryName", "Revenue", share.alias("Share"))
+
+
+def customer_churn_flags(fact: DataFrame, inactive_days: int = 180) -> DataFrame:
+    """Buying customers with their last order, lifetime revenue and whether
+    they have been inactive for more than ``inactive_days`` before the latest
+    order date in the fact."""
+    buyers = fact.where(F.col("CustomerID").isNotNull())
+    latest = buyers.select(F.max(F.to_date("OrderDate"))).scalar()
+    per = buyers.groupBy("CustomerID").agg(
+        F.to_date(F.max("OrderDate")).alias("LastOrderDate"),
+        _orders().alias("Orders"), _revenue().alias("Revenue"))
+    idle = F.datediff(latest, F.col("LastOrderDate")).cast("int")
+    return per.select("CustomerID", "LastOrderDate", "Orders", "Revenue",
+                      idle.alias("DaysSinceLastOrder"),
+                      (idle > inactive_days).alias("Churned"))

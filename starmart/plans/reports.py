@@ -132,3 +132,8 @@ def category_country_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category revenue mix per customer country."""
     s = StarInputs(spark, source_dir)
     return r.category_country_mix(s.fact_lines, s.staging.customers, s.staging.categories)
+
+
+def customer_churn_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying customers flagged when inactive for more than 180 days."""
+    return r.customer_churn_flags(StarInputs(spark, source_dir).fact_lines)

@@ -236,3 +236,16 @@ SELECT Country, CategoryName, Revenue,
             THEN CAST(Revenue AS DOUBLE) / CAST(sum(Revenue) OVER (PARTITION BY Country) AS DOUBLE)
        END AS Share
 FROM g"""
+
+CUSTOMER_CHURN_FLAGS_SQL = STAR_CTES + """
+, latest AS (SELECT max(CAST(OrderDate AS DATE)) AS d FROM fact WHERE CustomerID IS NOT NULL),
+per AS (
+  SELECT CustomerID, CAST(max(OrderDate) AS DATE) AS LastOrderDate,
+         CAST(count(DISTINCT OrderID) AS BIGINT) AS Orders,
+         CAST(sum(FinalPrice) AS DECIMAL(20,2)) AS Revenue
+  FROM fact WHERE CustomerID IS NOT NULL GROUP BY CustomerID)
+SELECT CustomerID, LastOrderDate, Orders, Revenue,
+       CAST(date_diff('day', LastOrderDate, (SELECT d FROM latest)) AS INTEGER)
+         AS DaysSinceLastOrder,
+       date_diff('day', LastOrderDate, (SELECT d FROM latest)) > 180 AS Churned
+FROM per"""
