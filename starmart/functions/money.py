@@ -8,15 +8,26 @@ into NULL.  Doubles are never summed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MONEY = "decimal(10,2)"
 
 
+def _ansi_session() -> bool:
+    session = SparkSession.getActiveSession()
+    return session is not None and session.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def checked_cast(value: Column, dtype: str, what: str) -> Column:
     """Cast that raises, rather than yielding NULL, when a non-NULL value does
-    not convert."""
+    not convert.
+
+    Under ANSI mode a plain cast already raises, and is cheaper; otherwise
+    the failure is detected with ``try_cast`` and raised explicitly.
+    """
+    if _ansi_session():
+        return value.cast(dtype)
     cast = value.try_cast(dtype)
     return F.when(value.isNotNull() & cast.isNull(),
                   F.raise_error(F.lit(f"{what} does not fit {dtype}"))).otherwise(cast)
