@@ -109,3 +109,15 @@ def test_forecast_beats_a_flat_forecast_on_held_out_months(spark):
     model_error = sum(abs(fc[m] - monthly[m]) for m in held)
     flat_error = sum(abs(flat - monthly[m]) for m in held)
     assert model_error < flat_error
+
+
+def test_reconciliation_laws_on_odd_rows(spark):
+    folder = data_dir("odd")
+    row = analytics.warehouse_reconciliation(spark, folder).collect()[0]
+    s = StarInputs(spark, folder)
+    assert row.fact_lines + row.dropped_lines >= row.staged_lines
+    assert row.fact_revenue == row.month_revenue
+    known = s.staging.categories.select("CategoryID")
+    unknown = s.fact_lines.join(known, "CategoryID", "left_anti") \
+        .agg(F.sum("FinalPrice")).collect()[0][0]
+    assert row.revenue_gap == (unknown or 0)
