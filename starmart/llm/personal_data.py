@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import read, save
+from starmart.llm.tables import once, read, save
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 LOCAL = "A-Za-z0-9._%+-"
@@ -94,7 +94,7 @@ def identifiers(docs: DataFrame) -> DataFrame:
         return F.transform(valid, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"),
                                                      m["end"].alias("end"), F.lower(m["value"]).alias("value")))
 
-    return docs.withColumn("found", F.concat(*[checked(k) for k in PATTERNS])).drop(*[f"_{k}" for k in PATTERNS])
+    return once(docs, F.concat(*[checked(k) for k in PATTERNS]).alias("found")).drop(*[f"_{k}" for k in PATTERNS])
 
 
 def nearby(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import read, save
+from starmart.llm.tables import once, read, save
 
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
@@ -68,6 +68,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                      "0, (a, x) -> a + x)")
     d = d.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
     share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
+    d = once(d.withColumnRenamed("n_repeat_words", "_repeated"), F.col("_repeated").alias("n_repeat_words"))
     return d.select(*kept, *MEASURES,
                     share("n_symbols", "word_chars").alias("symbol_share"),
                     share("_upper", "word_chars").alias("upper_share"),

@@ -24,6 +24,15 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed a single time per row.
+
+    Spark moves filters on a column below its expression and repeats the expression
+    there. It doesn't do so for generated rows; here every row generates one.
+    """
+    return df.select("*", F.explode(F.array(F.struct(*columns))).alias("_once")).select(*df.columns, "_once.*")
+
+
 def numbered(rows: DataFrame, group: str, mix: Column, ties: list[str], parts: int,
              name: str) -> DataFrame:
     """Add column ``name``: a gapless number from 0 within each ``group``, in an order mixed by ``mix``.
