@@ -269,7 +269,7 @@ def customer_rfm_scores(fact: DataFrame) -> DataFrame:
     that measure; W comes from the distributed ``count_below``.
     """
     buyers = fact.where(F.col("CustomerID").isNotNull())
-    latest = buyers.select(F.max(F.to_date("OrderDate"))).scalar()
+    latest = fact.select(F.max(F.to_date("OrderDate"))).scalar()
     per = buyers.groupBy("CustomerID").agg(
         F.datediff(latest, F.to_date(F.max("OrderDate"))).cast("int").alias("Recency"),
         F.count_distinct("OrderID").alias("Frequency"),
@@ -341,7 +341,7 @@ def customer_churn_flags(fact: DataFrame, inactive_days: int = 180) -> DataFrame
     they have been inactive for more than ``inactive_days`` before the latest
     order date in the fact."""
     buyers = fact.where(F.col("CustomerID").isNotNull())
-    latest = buyers.select(F.max(F.to_date("OrderDate"))).scalar()
+    latest = fact.select(F.max(F.to_date("OrderDate"))).scalar()
     per = buyers.groupBy("CustomerID").agg(
         F.to_date(F.max("OrderDate")).alias("LastOrderDate"),
         _orders().alias("Orders"), _revenue().alias("Revenue"))

@@ -70,11 +70,17 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         staged.alias("staged_lines"), fact_n.alias("fact_lines"),
         dropped.alias("dropped_lines"), fact_rev.alias("fact_revenue"),
         cat_rev.alias("category_revenue"), month_rev.alias("month_revenue"))
-    gap = (null_as_zero(F.col("fact_revenue")) - null_as_zero(F.col("category_revenue")))
-    checked = F.when(~F.col("fact_revenue").eqNullSafe(F.col("month_revenue")),
-                     F.raise_error(F.lit("fact revenue differs from monthly sales")))
-    return (row.withColumn("revenue_gap", gap.cast("decimal(31,2)"))
-            .withColumn("_check", checked).drop("_check")
+    return reconciled(row)
+
+
+def reconciled(totals: DataFrame) -> DataFrame:
+    """Add the revenue gap; reading ``month_revenue`` fails where it isn't the fact's revenue."""
+    gap = null_as_zero(F.col("fact_revenue")) - null_as_zero(F.col("category_revenue"))
+    failure = F.raise_error(F.lit("fact revenue differs from monthly sales")).cast("decimal(30,2)")
+    month = F.when(F.col("fact_revenue").eqNullSafe(F.col("month_revenue")),
+                   F.col("month_revenue")).otherwise(failure)
+    return (totals.withColumn("revenue_gap", gap.cast("decimal(31,2)"))
+            .withColumn("month_revenue", month)
             .select("staged_lines", "fact_lines", "dropped_lines", "fact_revenue",
                     "category_revenue", "month_revenue", "revenue_gap"))
 

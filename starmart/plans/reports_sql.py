@@ -180,7 +180,7 @@ SELECT year, CAST(count(*) AS BIGINT) AS Customers,
 FROM per GROUP BY year"""
 
 CUSTOMER_RFM_SCORES_SQL = STAR_CTES + """
-, latest AS (SELECT max(CAST(OrderDate AS DATE)) AS d FROM fact WHERE CustomerID IS NOT NULL),
+, latest AS (SELECT max(CAST(OrderDate AS DATE)) AS d FROM fact),
 per AS (
   SELECT CustomerID,
          CAST(date_diff('day', max(CAST(OrderDate AS DATE)), (SELECT d FROM latest)) AS INTEGER)
@@ -238,7 +238,7 @@ SELECT Country, CategoryName, Revenue,
 FROM g"""
 
 CUSTOMER_CHURN_FLAGS_SQL = STAR_CTES + """
-, latest AS (SELECT max(CAST(OrderDate AS DATE)) AS d FROM fact WHERE CustomerID IS NOT NULL),
+, latest AS (SELECT max(CAST(OrderDate AS DATE)) AS d FROM fact),
 per AS (
   SELECT CustomerID, CAST(max(OrderDate) AS DATE) AS LastOrderDate,
          CAST(count(DISTINCT OrderID) AS BIGINT) AS Orders,

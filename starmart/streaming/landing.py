@@ -60,23 +60,38 @@ def ingest_order_lines(spark: SparkSession, landing: str, table_path: str, check
 
 # -- dedup ---------------------------------------------------------------------
 def dedup_order_lines(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                      max_delay: str = "2 days", available_now: bool = True,
+                      available_now: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append each OrderDetailID once to the staging table.
+    """Append each OrderDetailID once to the staging table; ``deduplicated_lines`` reads it.
 
-    Repeated lines are identical copies, landing at the same instant.  The
-    dedup state for an id is kept until the landing watermark passes its
-    landing time by ``max_delay``, so state stays bounded; files must land in
-    landing-time order within that delay.
+    Repeated lines are identical copies, landing at the same instant.  A batch is
+    therefore compared with the lines staged for its own landing days only, however late
+    its files come.  A batch that is run again replaces what it wrote before.
     """
     lines = read_landing(spark, landing, STG_ORDER_DETAILS, max_files_per_trigger)
-    unique = (lines.withColumn("_event", event_time("landed_at"))
-              .withWatermark("_event", max_delay)
-              .dropDuplicatesWithinWatermark(["OrderDetailID"])
-              .drop("_event"))
-    writer = (unique.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", table_path))
-    return _run(writer, available_now)
+    keys = ["OrderDetailID", "landed_day"]
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.withColumn("landed_day", F.to_date("landed_at")).dropDuplicates(["OrderDetailID"])
+        if batch_id > 0:
+            earlier = (_staged(batch.sparkSession, table_path)
+                       .where(F.col("batch_id") < batch_id).select(*keys))
+            fresh = fresh.join(earlier, keys, "left_anti")
+        (fresh.hint("rebalance", "landed_day").write.mode("overwrite")
+         .partitionBy("landed_day").parquet(f"{table_path}/batch_id={batch_id}"))
+
+    return _run(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(stage),
+                available_now)
+
+
+def _staged(spark: SparkSession, table_path: str) -> DataFrame:
+    schema = (STG_ORDER_DETAILS.struct.add("batch_id", "long").add("landed_day", "date"))
+    return spark.read.schema(schema).parquet(table_path)
+
+
+def deduplicated_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The lines that ``dedup_order_lines`` has staged."""
+    return _staged(spark, table_path).drop("batch_id", "landed_day")
 
 
 # -- hourly landing counts ---------------------------------------------------------
@@ -88,36 +103,31 @@ def _write_batch_log(log_path: str):
 
 
 def count_landings(spark: SparkSession, landing: str, log_path: str, checkpoint: str,
-                   max_delay: str = "1 hour", available_now: bool = True,
+                   available_now: bool = True,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep per (hour, order) line counts as lines land.
+    """Log the lines of each batch per landing hour and order.
 
-    The stream aggregates landed lines per one-hour window and OrderID; each
-    batch's updated counts (running totals) go to a batch log.  State for a
-    window is dropped once the watermark passes its end by ``max_delay``.
+    The stream keeps no state: ``landing_counts`` adds up the batches, so files may
+    come in any order and as late as they like.
     """
     lines = read_landing(spark, landing, STG_ORDER_DETAILS, max_files_per_trigger)
-    per_order = (lines.withColumn("_event", event_time("landed_at"))
-                 .withWatermark("_event", max_delay)
-                 .groupBy(F.window("_event", "1 hour").alias("w"), "OrderID")
-                 .agg(F.count(F.lit(1)).alias("lines"))
-                 .select(F.col("w.start").alias("window_start"),
-                         F.col("w.end").alias("window_end"), "OrderID", "lines"))
-    writer = (per_order.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_batch_log(log_path)))
-    return _run(writer, available_now)
+    hour = F.window(event_time("landed_at"), "1 hour")
+    write = _write_batch_log(log_path)
 
+    def log(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(hour.alias("w"), "OrderID").agg(F.count(F.lit(1)).alias("lines"))
+        write(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                            "OrderID", "lines"), batch_id)
 
-def landing_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    """Lines and distinct orders per landing hour, from the batch log.
+    return _run(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(log),
+                available_now)
 
-    Counts in the log only grow, so the latest count of an (hour, order) is
-    its largest; each order is then one row of its hour.
-    """
+
+def landing_counts(spark: SparkSession, log_path: str) -> DataFrame:
+    """Lines and distinct orders per landing hour, over all logged batches."""
     log = spark.read.parquet(log_path)
     per_order = (log.groupBy("window_start", "window_end", "OrderID")
-                 .agg(F.max("lines").alias("lines")))
+                 .agg(F.sum("lines").alias("lines")))
     return (per_order.groupBy("window_start", "window_end")
             .agg(F.sum("lines").cast("long").alias("lines"),
                  F.count(F.lit(1)).alias("orders"))

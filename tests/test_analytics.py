@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import approximate as approx
@@ -121,3 +123,11 @@ def test_reconciliation_laws_on_odd_rows(spark):
     unknown = s.fact_lines.join(known, "CategoryID", "left_anti") \
         .agg(F.sum("FinalPrice")).collect()[0][0]
     assert row.revenue_gap == (unknown or 0)
+
+
+def test_reconciliation_fails_on_unequal_totals(spark):
+    columns = "staged_lines long, fact_lines long, dropped_lines long, fact_revenue decimal(30,2), category_revenue decimal(30,2), month_revenue decimal(30,2)"
+    row = lambda month: spark.createDataFrame([(3, 2, 1, Decimal(10), Decimal(9), Decimal(month))], columns)
+    assert analytics.reconciled(row(10)).first()["revenue_gap"] == 1
+    with pytest.raises(Exception, match="differs from monthly sales"):
+        analytics.reconciled(row(8)).collect()

@@ -37,7 +37,19 @@ def test_dedup_across_batches(spark, tmp_path):
     stream.dedup_order_lines(spark, landing, table, ckpt)
     land(landing, "b.csv", [row, '"2","10","6","1","2020-01-01 11:00:00"\n'])
     stream.dedup_order_lines(spark, landing, table, ckpt)
-    assert sorted(r.OrderDetailID for r in spark.read.parquet(table).collect()) == [1, 2]
+    assert sorted(r.OrderDetailID for r in stream.deduplicated_lines(spark, table).collect()) == [1, 2]
+
+
+def test_late_files_lose_no_rows(spark, tmp_path):
+    """A later day lands first; its successors are years older."""
+    landing, table, log = (str(tmp_path / p) for p in ("landing", "table", "log"))
+    old = '"1","10","5","2","2019-01-01 10:00:00"\n'
+    for name, lines in (("a.csv", ['"2","11","5","2","2024-01-01 10:00:00"\n']), ("b.csv", [old]), ("c.csv", [old])):
+        land(landing, name, lines)
+        stream.dedup_order_lines(spark, landing, table, str(tmp_path / "dedup"))
+        stream.count_landings(spark, landing, log, str(tmp_path / "counts"))
+    assert sorted(r.OrderDetailID for r in stream.deduplicated_lines(spark, table).collect()) == [1, 2]
+    assert sorted((r.lines, r.orders) for r in stream.landing_counts(spark, log).collect()) == [(1, 1), (2, 1)]
 
 
 def test_hourly_counts_count_lines_and_distinct_orders(spark, tmp_path):
