@@ -1,35 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the reporting views and dashboard
-queries, used by the tests to check the Spark jobs."""
+"""Reference SQL (DuckDB dialect) for the dashboard queries, used by the
+tests to check the Spark jobs."""
 
 from starmart.plans.star_sql import STAR_CTES
 
-V_SALES_BY_CATEGORY_SQL = STAR_CTES + """
-SELECT c.CategoryName, CAST(sum(f.FinalPrice) AS DECIMAL(20,2)) AS TotalSales,
-       CAST(sum(f.Quantity) AS BIGINT) AS TotalQuantity
-FROM fact f JOIN stg_categories c ON f.CategoryID = c.CategoryID
-GROUP BY c.CategoryName"""
-
-V_SALES_TRENDS_SQL = STAR_CTES + """
-SELECT d.year, d.month, d.monthAsString,
-       CAST(sum(f.FinalPrice) AS DECIMAL(20,2)) AS MonthlySales,
-       CAST(count(DISTINCT f.CustomerID) AS BIGINT) AS UniqueCustomers
-FROM fact f JOIN dim_date d ON f.DateID = d.dim_dateID
-GROUP BY d.year, d.month, d.monthAsString
-ORDER BY d.year, d.month"""
-
-V_TOP_PRODUCTS_SQL = STAR_CTES + """
-SELECT p.ProductName, CAST(sum(f.FinalPrice) AS DECIMAL(20,2)) AS TotalRevenue,
-       CAST(sum(f.Quantity) AS BIGINT) AS TotalQuantity,
-       CAST(count(DISTINCT f.CustomerID) AS BIGINT) AS UniqueCustomers
-FROM fact f JOIN stg_products p ON f.ProductID = p.ProductID
-GROUP BY p.ProductName"""
-
-V_CUSTOMER_METRICS_SQL = STAR_CTES + """
-SELECT c.Country, c.City, CAST(count(DISTINCT f.CustomerID) AS BIGINT) AS CustomerCount,
-       CAST(sum(f.FinalPrice) AS DECIMAL(20,2)) AS TotalRevenue
-FROM fact f JOIN stg_customers c ON f.CustomerID = c.CustomerID
-GROUP BY c.Country, c.City"""
-
 TOTAL_REVENUE_SQL = STAR_CTES + """
 SELECT CAST(sum(FinalPrice) AS DECIMAL(20,2)) AS TotalRevenue FROM fact"""
 

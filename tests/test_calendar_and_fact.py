@@ -124,3 +124,28 @@ def test_top_products_ties_break_by_name(spark):
     p = products(spark, [(i + 1, n, 1, money("1.00")) for i, n in enumerate(names)])
     top = q.top_products(v.v_top_products(fact_lines(ln, o, p), dims.dim_products(p)))
     assert [r.ProductName for r in top.collect()] == ["a", "b", "c", "d", "e"]
+
+
+def test_views_over_rows_worked_out_by_hand(spark):
+    o = orders(spark, [(1, 1, ts("2020-01-05 08:00:00")), (2, 2, ts("2020-01-31 23:59:59")),
+                       (3, 3, ts("2020-02-01 00:00:00")), (4, None, ts("2020-02-02 12:00:00"))])
+    ln = lines(spark, [(10, 1, 1, 2), (11, 1, 2, 4), (12, 2, 3, 1), (13, 3, 2, 2), (14, 4, 4, 1), (15, 4, 1, 1)])
+    p = products(spark, [(1, "green", 1, money("2.00")), (2, "plum", 2, money("1.50")),
+                         (3, "green", 3, money("3.00")), (4, "oil", 99, money("10.00"))])
+    cats = frame(spark, "stg_categories", [(1, "Tea", None), (2, "Jam", None), (3, "Tea", None)])
+    buyers = frame(spark, "stg_customers", [(i, None, None, None, city, None, country) for i, city, country in
+                                            [(1, "Bonn", "Germany"), (2, "Bonn", "Germany"), (3, None, "France")]])
+    dates, times = dims.dim_date(o), dims.dim_time(o)
+    fact = fact_orderdetails(ln, o, p, dates, times)
+    rows = lambda df: {tuple(r) for r in df.collect()}
+    # Category 99 is unknown; the two categories named Tea are one row.
+    assert rows(v.v_sales_by_category(fact, dims.dim_categories(cats))) == {
+        ("Tea", money("9.00"), 4), ("Jam", money("9.00"), 6)}
+    # An order without a customer counts as sales but not as a buyer.
+    trends = [(2020, 1, "Jan", money("13.00"), 2), (2020, 2, "Feb", money("15.00"), 1)]
+    assert [tuple(r) for r in v.v_sales_trends(fact, dates).collect()] == trends
+    assert [tuple(r) for r in v.v_sales_trends_by_order_date(fact).collect()] == trends
+    assert rows(v.v_top_products(fact, dims.dim_products(p))) == {
+        ("green", money("9.00"), 4, 2), ("plum", money("9.00"), 6, 2), ("oil", money("10.00"), 1, 0)}
+    assert rows(v.v_customer_metrics(fact, dims.dim_customers(buyers))) == {
+        ("Germany", "Bonn", 2, money("13.00")), ("France", None, 1, money("3.00"))}
