@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import materialize
+
 
 def order_products(fact: DataFrame) -> DataFrame:
     """Distinct (OrderID, ProductID) pairs."""
@@ -24,8 +26,8 @@ def frequent_product_sets(fact: DataFrame, min_support: float = 0.005,
                           min_size: int = 2) -> DataFrame:
     """Product sets of at least ``min_size`` items contained in at least
     ``min_support`` of all baskets, with their basket count and support."""
-    baskets = (order_products(fact).groupBy("OrderID")
-               .agg(F.collect_set("ProductID").alias("items")))
+    baskets = materialize(order_products(fact).groupBy("OrderID")
+                          .agg(F.collect_set("ProductID").alias("items")))
     n = baskets.select(F.count(F.lit(1))).scalar()
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
     sets = model.freqItemsets

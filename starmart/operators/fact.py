@@ -87,7 +87,9 @@ def dropped_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> D
     """
     order_state = orders.groupBy("OrderID").agg(
         F.max(F.col("OrderDate").isNotNull().cast("int")).alias("_dated"))
-    product_keys = products.groupBy("ProductID").agg(F.lit(1).alias("_known"))
+    # Dealt out after the reduction, so that the join can split the lines of a bestseller.
+    product_keys = (products.groupBy("ProductID").agg(F.lit(1).alias("_known"))
+                    .repartition("ProductID"))
     j = (lines.select("OrderDetailID", "OrderID", "ProductID")
          .join(order_state, "OrderID", "left")
          .join(product_keys, "ProductID", "left"))

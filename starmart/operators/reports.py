@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import am_pm, day_name, day_of_week, month_start
 from starmart.operators.ranking import count_below
-from starmart.session import checkpoint_root
+from starmart.session import materialize
 
 
 
@@ -35,14 +35,6 @@ def _lines() -> F.Column:
     return F.count(F.lit(1))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a frame that several later steps read to the shared checkpoint
-    folder, so they read it back instead of recomputing its lineage (and a
-    lost executor does not force a recomputation either)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _unique_members(members: DataFrame, key: str, *cols: str) -> DataFrame:
     """One row per key of an entity table whose repeated rows are copies."""
     return members.select(key, *cols).dropDuplicates([key])
@@ -96,6 +88,21 @@ def shipper_sales(fact: DataFrame, shippers: DataFrame) -> DataFrame:
                                                "Orders", "Lines")
 
 
+def shipper_delivery_mix_monthly(fact: DataFrame, shippers: DataFrame) -> DataFrame:
+    """Orders and revenue per month and shipper.
+
+    Rows whose shipper is missing or not listed make one row per month with
+    NULL ShipperID and ShipperName, so revenue adds up to the total.
+    """
+    per_order = fact.groupBy(month_start("OrderDate").alias("YearMonth"), "ShipperID", "OrderID").agg(
+        F.sum("FinalPrice").alias("FinalPrice"))
+    known = _unique_members(shippers.where(F.col("ShipperID").isNotNull()), "ShipperID", "ShipperName")
+    known = known.withColumnRenamed("ShipperID", "_known")
+    named = per_order.join(known, F.col("ShipperID") == F.col("_known"), "left")
+    return (named.groupBy("YearMonth", F.col("_known").alias("ShipperID"), "ShipperName")
+            .agg(_orders().alias("Orders"), _revenue().alias("Revenue")))
+
+
 def weekday_sales(fact: DataFrame) -> DataFrame:
     d = F.to_date("OrderDate")
     return (fact.groupBy(day_of_week(d).alias("dayOfWeek"),
@@ -215,13 +222,14 @@ def order_size_histogram(fact: DataFrame) -> DataFrame:
 
 
 def products_never_sold(products: DataFrame, lines: DataFrame) -> DataFrame:
-    return (products.join(lines.select("ProductID"), "ProductID", "left_anti")
+    sold = lines.select("ProductID").distinct()  # a bestseller's lines become one row before they meet products
+    return (products.join(sold, "ProductID", "left_anti")
             .select("ProductID", "ProductName", "CategoryID", "Price"))
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return (_unique_members(customers, "CustomerID", "CustomerName", "Country")
-            .join(orders.select("CustomerID"), "CustomerID", "left_anti"))
+            .join(orders.select("CustomerID").distinct(), "CustomerID", "left_anti"))
 
 
 def normalized_country(country) -> F.Column:

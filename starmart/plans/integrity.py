@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import integrity as audit
-from starmart.schemas import STAGING, SPECS
+from starmart.plans.star import build_star
+from starmart.schemas import STAGING, STAR, SPECS
 from starmart.sources.staging import Staging
 from starmart.sources.warehouse import STAGING_LAYER, Warehouse
 
@@ -30,6 +31,11 @@ def foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.foreign_key_audit(relations)
 
 
+def star_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and save the star, then check every key it declares on the saved tables."""
+    return audit.declared_key_faults(build_star(spark, Staging(spark, source_dir)), STAR)
+
+
 def quarantine_report(staging: Staging) -> DataFrame:
     tables = [spec for spec in STAGING if spec.bounded]
     return reduce(DataFrame.unionByName,

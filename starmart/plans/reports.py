@@ -35,6 +35,11 @@ def shipper_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.shipper_sales(s.fact_lines, s.staging.shippers)
 
 
+def shipper_delivery_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = StarInputs(spark, source_dir)
+    return r.shipper_delivery_mix_monthly(s.fact_lines, s.staging.shippers)
+
+
 def weekday_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.weekday_sales(StarInputs(spark, source_dir).fact_lines)
 

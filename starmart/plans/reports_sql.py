@@ -41,6 +41,13 @@ SELECT f.ShipperID, s.ShipperName, CAST(sum(f.FinalPrice) AS DECIMAL(20,2)) AS R
 FROM fact f JOIN stg_shippers s ON f.ShipperID = s.ShipperID
 GROUP BY f.ShipperID, s.ShipperName"""
 
+SHIPPER_DELIVERY_MIX_MONTHLY_SQL = STAR_CTES + """
+SELECT CAST(date_trunc('month', f.OrderDate) AS DATE) AS YearMonth, s.ShipperID, s.ShipperName,
+       CAST(count(DISTINCT f.OrderID) AS BIGINT) AS Orders,
+       CAST(sum(f.FinalPrice) AS DECIMAL(20,2)) AS Revenue
+FROM fact f LEFT JOIN (SELECT DISTINCT ShipperID, ShipperName FROM stg_shippers) s ON f.ShipperID = s.ShipperID
+GROUP BY ALL"""
+
 WEEKDAY_SALES_SQL = STAR_CTES + """
 SELECT CAST(dayofweek(OrderDate) AS INTEGER) AS dayOfWeek,
        strftime(OrderDate, '%a') AS dayOfWeekAsString,

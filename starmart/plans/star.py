@@ -57,10 +57,11 @@ def star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_counts(build_star(spark, Staging(spark, source_dir)))
 
 
-def _publish_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    staging = Staging(spark, source_dir)
-    frames = star_frames(staging)
-    return Warehouse.for_session(spark).publish({name: frames[name]}, DWH_LAYER)[name]
+def _publish_one(spark: SparkSession, source_dir: str, name: str,
+                 saved_as: str | None = None) -> DataFrame:
+    saved_as = saved_as or name
+    frame = star_frames(Staging(spark, source_dir))[name]
+    return Warehouse.for_session(spark).publish({saved_as: frame}, DWH_LAYER)[saved_as]
 
 
 def build_dim_shippers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,11 +89,17 @@ def build_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish_one(spark, source_dir, "dim_date")
+    """The calendar of the staged orders, saved as ``calendar_dates``.
+
+    The table ``dim_date`` stays as it is: the saved fact holds its numbers, and
+    only a build that writes both may renumber it.
+    """
+    return _publish_one(spark, source_dir, "dim_date", "calendar_dates")
 
 
 def build_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish_one(spark, source_dir, "dim_time")
+    """The times of day of the staged orders, saved as ``calendar_times``; see :func:`build_dim_date`."""
+    return _publish_one(spark, source_dir, "dim_time", "calendar_times")
 
 
 def build_fact_orderdetails(spark: SparkSession, source_dir: str) -> DataFrame:

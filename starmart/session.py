@@ -11,12 +11,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Lets Spark split a hot join key even where the next step then needs a shuffle of its own.
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    SPLIT_HOT_KEYS: "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
@@ -42,6 +46,16 @@ def build_session(master: str | None = None, app_name: str = "starmart",
     return builder.getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Turn on splitting of every hot join key, unless the session says otherwise.
+
+    Without it, a grouping by the join key (revenue per product after the
+    product join) keeps all rows of a bestseller in one task.
+    """
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of saved warehouse tables.
 
@@ -69,6 +83,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame that several later steps read to the shared checkpoint
+    folder, so they read it back instead of recomputing its lineage (and a
+    lost executor does not force a recomputation either)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_id() -> str:
     """A unique suffix for a run's output location."""
     return uuid.uuid4().hex[:12]

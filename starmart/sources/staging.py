@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import SPECS
+from starmart.session import split_hot_keys
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,6 +34,9 @@ class Staging:
     folder: str
     reader: Callable[[str], DataFrame] | None = None
 
+    def __post_init__(self) -> None:
+        split_hot_keys(self.spark)
+
     def table(self, name: str) -> DataFrame:
         if self.reader is not None:
             return self.reader(name)

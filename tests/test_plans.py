@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.plans import analytics, dashboard, history, reports
+from starmart.plans import analytics, dashboard, history, reports, star
 from tests.conftest import data_dir
 
 JOBS = [dashboard.total_revenue, dashboard.category_sales, dashboard.top_products,
@@ -66,3 +66,32 @@ def test_results_hold_when_no_side_may_be_broadcast(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+HOT_KEY_JOBS = [dashboard.v_top_products, dashboard.top_products, reports.top_products_per_category,
+                analytics.approx_top_products, analytics.co_purchased_product_pairs,
+                history.fact_price_at_order_time, history.price_change_revenue_impact,
+                history.country_revenue_as_of_order, star.fact_dropped_lines]
+
+
+@pytest.mark.parametrize("job", HOT_KEY_JOBS, ids=[j.__name__ for j in HOT_KEY_JOBS])
+def test_a_hot_key_is_split_over_tasks(spark, job):
+    """One product is on a tenth of all lines and one customer on many orders; where
+    no side is small enough to broadcast, the join must deal their rows to several tasks."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.shuffle.partitions": "40",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = job(spark, data_dir("sf0.01"))
+        df.collect()
+        assert "skew=true" in plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
