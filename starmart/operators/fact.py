@@ -87,9 +87,10 @@ def dropped_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> D
     """
     order_state = orders.groupBy("OrderID").agg(
         F.max(F.col("OrderDate").isNotNull().cast("int")).alias("_dated"))
-    # Dealt out after the reduction, so that the join can split the lines of a bestseller.
+    # Spark splits a bestseller's lines only if both join sides are shuffled for the join itself;
+    # partitions by another value keep it from reusing those of the reduction.
     product_keys = (products.groupBy("ProductID").agg(F.lit(1).alias("_known"))
-                    .repartition("ProductID"))
+                    .repartition(F.hash("ProductID")))
     j = (lines.select("OrderDetailID", "OrderID", "ProductID")
          .join(order_state, "OrderID", "left")
          .join(product_keys, "ProductID", "left"))
