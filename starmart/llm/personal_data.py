@@ -1,12 +1,13 @@
-"""Find personal data, and the words beside it that would give it away.
+"""Find personal data, and the words that would give it away.
 
 Direct identifiers (e-mail and IP addresses, card and phone numbers) are found by
-pattern and check. Masking them may not be enough: a name that always stands beside one
-address reveals it. So the corpus is asked how much each nearby term tells about an
-identifier: with p(e) the share of documents that hold identifier e, and p(e|t) the share of the
+pattern and check. Masking them may not be enough: a name that always stands in texts with one
+address reveals it. So the corpus is asked how much each term tells about the identifiers
+it shares a text with: with p(e) the share of documents that hold identifier e, and p(e|t) the share of the
 documents with term t that hold it, the disclosure is log(p(e|t) / p(e)) / -log p(e).
 It is 1 if the term occurs only with the identifier and 0 if it says nothing. Terms
-from ``GENERALISE`` on are replaced by a general placeholder, from ``REMOVE`` on they are cut.
+from ``GENERALISE`` on are replaced by a general placeholder, from ``REMOVE`` on they are cut,
+wherever they stand, also in texts without the identifier.
 
 Nulls: a null text is empty and has no spans. Empty tables give empty results. Repeated rows
 are treated one by one; in the estimates equal texts count once. ``sanitise`` keeps all columns
@@ -15,6 +16,8 @@ and their order. Spans are in code points, end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +37,6 @@ PATTERNS = {
 SIGNS = {"email": "[@]", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]{11}", "phone": r"\+[0-9]"}
 WORD = r"\p{L}[\p{L}\p{N}]+"
 
-#: Characters beside an identifier in which terms are looked for.
-REACH = 60
 #: Distinct texts in which term and identifier must meet before a link is believed.
 LEAST_TEXTS = 3
 GENERALISE, REMOVE = 0.6, 0.9
@@ -43,8 +44,9 @@ GENERALISE, REMOVE = 0.6, 0.9
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str, sign: str | None = None) -> Column:
-    """All matches with their places: the pieces between them tell how far each one starts."""
+def matches(text: Column, pattern: str, sign: str | None = None,
+            keep: Callable[[Column], Column] = lambda m: F.lit(True)) -> Column:
+    """The matches to keep, with their places: the pieces between all of them tell how far each one starts."""
     pieces, found = F.split(text, F.lit(pattern), -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     both = F.zip_with(found, F.slice(pieces, 1, F.greatest(F.size(found), F.lit(0))),
                       lambda m, p: F.struct(m.alias("m"), F.length(p).alias("skip")))
@@ -52,8 +54,8 @@ def matches(text: Column, pattern: str, sign: str | None = None) -> Column:
     def step(acc: Column, x: Column) -> Column:
         start = acc["at"] + x["skip"]
         end = start + F.length(x["m"])
-        return F.struct(end.alias("at"), F.array_append(acc["out"], F.struct(
-            start.alias("start"), end.alias("end"), x["m"].alias("value"))).cast(SPAN).alias("out"))
+        longer = F.array_append(acc["out"], F.struct(start.alias("start"), end.alias("end"), x["m"].alias("value"))).cast(SPAN)
+        return F.struct(end.alias("at"), F.when(keep(x["m"]), longer).otherwise(acc["out"]).alias("out"))
 
     all_found = F.aggregate(both, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out")), step,
                             lambda acc: acc["out"])
@@ -97,73 +99,74 @@ def identifiers(docs: DataFrame) -> DataFrame:
     return once(docs, F.concat(*[checked(k) for k in PATTERNS]).alias("found")).drop(*[f"_{k}" for k in PATTERNS])
 
 
-def nearby(docs: DataFrame) -> DataFrame:
-    """One row per identifier and term beside it: adds ``entity``, ``term``, ``start``, ``end``.
+def apart(text: Column, found: Column | str) -> Column:
+    """The text with its identifiers blanked, so that places stay the same."""
+    def step(acc: Column, e: Column) -> Column:
+        gap = text.substr(acc["at"] + 1, e["start"] - acc["at"])
+        blank = F.repeat(F.lit(" "), F.greatest(e["end"] - F.greatest(acc["at"], e["start"]), F.lit(0)))
+        return F.struct(F.greatest(acc["at"], e["end"]).alias("at"),
+                        F.array_append(acc["out"], F.concat(gap, blank)).alias("out"))
 
-    Words cut by the edge of the reach, and words inside identifiers, don't count.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    low = lambda e: F.greatest(e["start"] - REACH, F.lit(0))
-    around = F.transform("found", lambda e: F.struct(
-        F.concat_ws(":", e["kind"], e["value"]).alias("entity"), low(e).alias("low"),
-        text.substr(low(e) + 1, e["end"] - low(e) + REACH).alias("near")))
-    rows = docs.select("*", F.explode(around).alias("_a")).select("*", "_a.*").drop("_a")
-    rows = rows.withColumn("_m", F.explode(matches(F.col("near"), WORD)))
-    rows = rows.withColumns({"start": F.col("low") + F.col("_m.start"), "end": F.col("low") + F.col("_m.end"),
-                             "term": F.lower("_m.value")})
-    whole = (F.col("_m.start") > 0) & (F.col("_m.end") < F.length("near"))
-    apart = ~F.exists("found", lambda e: (e["start"] < F.col("end")) & (F.col("start") < e["end"]))
-    return rows.where(whole & apart).drop("_m", "near", "low")
-
-
-def disclosures(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """How much each nearby term tells about an identifier: ``entity``, ``term``, ``disclosure``.
-
-    ``near`` has a column ``print``, a hash of the text. Only pairs that meet in enough
-    distinct texts are scored; their terms are then counted over all texts of ``docs``.
+    placed = F.array_sort(F.transform(found, lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    blanked = F.aggregate(placed, start, step, lambda acc: F.concat(
+        F.array_join(acc["out"], ""), text.substr(acc["at"] + 1, F.length(text))))
+    return F.when(F.size(found) > 0, blanked).otherwise(text)
+
+
+def lowered(words: str) -> Column:
+    return F.array_distinct(F.transform(words, F.lower))
+
+
+def disclosures(seen: DataFrame) -> DataFrame:
+    """The terms that tell much about some identifier: ``term`` and its highest ``disclosure``.
+
+    ``seen`` has one row per document: ``print``, a hash of the text, the identifiers ``found``
+    and the distinct ``words`` beside them. A term meets every identifier of its text, however
+    far apart they stand. Only pairs that meet in enough distinct texts are scored.
     """
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("print").alias("both"))
-    pairs = save(pairs.where(F.col("both") >= LEAST_TEXTS), "pairs")
-    entities = near.select("entity", "print").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = docs.select(F.xxhash64("text").alias("print"), F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    terms = (words.join(pairs.select("term").distinct(), "term", "left_semi")
-             .distinct().groupBy("term").agg(F.count("*").alias("n_term")))
-    total = F.lit(float(max(docs.count(), 2)))
+    named = F.array_distinct(F.transform("found", lambda e: F.concat_ws(":", e["kind"], e["value"])))
+    some = save(seen.where(F.size("found") > 0).select("print", named.alias("named"), lowered("words").alias("terms"))
+                .dropDuplicates(["print"]), "identified")
+    entities = some.select(F.explode("named").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    pairs = (some.select(F.explode("named").alias("entity"), "terms").select("entity", F.explode("terms").alias("term"))
+             .groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS))
+    # Each of n equal texts counts as an n-th, so terms are added up where they stand.
+    copies = save(seen.groupBy("print").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    terms = (seen.join(copies, "print", "left").select((1 / F.coalesce("copies", F.lit(1))).alias("part"),
+                                                       F.explode(lowered("words")).alias("term"))
+             .groupBy("term").agg(F.round(F.sum("part")).alias("n_term")))
+    total = F.lit(float(max(seen.count(), 2)))
     rare = F.log(total / F.col("n_entity"))
     told = F.log(total * F.col("both") / (F.col("n_entity") * F.col("n_term")))
-    return (pairs.join(terms, "term").join(entities, "entity")
-            .select("entity", "term", F.when(rare > 0, F.least(told / rare, F.lit(1.0))).otherwise(0.0).alias("disclosure"))
+    disclosure = F.when(rare > 0, F.least(told / rare, F.lit(1.0))).otherwise(0.0)
+    return (pairs.join(terms, "term").join(entities, "entity").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALISE))
 
 
-def revealing(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """One row per document that has revealing terms: ``doc_id``, ``print`` and ``terms``, their spans.
-
-    ``found`` holds the documents with identifiers only, as ``identifiers`` returns them.
-    """
-    near = save(nearby(found.select("doc_id", "text", "found", F.xxhash64("text").alias("print")))
-                .select("doc_id", "print", "entity", "term", "start", "end"), "nearby")
-    strong = save(disclosures(docs, near), "disclosures")
-    span = F.struct(F.lit("term").alias("kind"), "start", "end",
-                    F.when(F.col("disclosure") >= REMOVE, "").otherwise("[TERM]").alias("value"))
-    best = near.join(strong, ["entity", "term"]).groupBy("doc_id", "print", "start", "end").agg(
-        F.max("disclosure").alias("disclosure"))
-    return best.groupBy("doc_id", "print").agg(F.sort_array(F.collect_list(span)).alias("terms"))
+def revealing(seen: DataFrame) -> DataFrame:
+    """One row per document that has revealing terms: ``doc_id``, ``print`` and ``puts``, what replaces each word."""
+    strong = save(disclosures(seen), "disclosures")
+    put = F.when(F.col("disclosure") >= REMOVE, "").otherwise("[TERM]").alias("put")
+    words = seen.select("doc_id", "print", F.explode("words").alias("word")).withColumn("term", F.lower("word"))
+    return (words.join(strong, "term").groupBy("doc_id", "print")
+            .agg(F.map_from_entries(F.collect_set(F.struct("word", put))).alias("puts")))
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
     """Add ``spans`` (kind, start, end, value) to every document: identifiers, then revealing terms."""
     found = identifiers(docs)
-    # Only documents with identifiers are written; they are what the estimates start from.
-    some = save(found.select("doc_id", "text", "found").where(F.size("found") > 0), "identified")
-    terms = save(revealing(docs.select("text"), some), "revealing")
-    terms = terms.select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), F.col("terms").alias("_terms"))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    words = F.array_distinct(F.regexp_extract_all(apart(text, "found"), F.lit(WORD), F.lit(0)))
+    seen = save(found.select("doc_id", F.xxhash64("text").alias("print"), "found", words.alias("words")), "words")
+    terms = save(revealing(seen), "revealing").withColumnsRenamed({"doc_id": "_id", "print": "_print", "puts": "_puts"})
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_print"))
+    put = lambda word: F.try_element_at("_puts", word)
+    placed = F.transform(matches(apart(text, "found"), WORD, keep=lambda word: put(word).isNotNull()), lambda m: F.struct(
+        F.lit("term").alias("kind"), m["start"].alias("start"), m["end"].alias("end"), put(m["value"]).alias("value")))
     return (found.join(terms, same, "left")
-            .withColumn("spans", F.concat("found", F.coalesce("_terms", F.array().cast(
-                "array<struct<kind:string,start:int,end:int,value:string>>"))))
-            .drop("found", "_id", "_print", "_terms"))
+            .withColumn("spans", F.when(F.col("_puts").isNull(), F.col("found")).otherwise(F.concat("found", placed)))
+            .drop("found", "_id", "_print", "_puts"))
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -62,7 +62,7 @@ def test_identifiers_match_plain_patterns(spark):
         assert [(s.kind, s.start, s.end) for s in row.found] == expected
 
 
-def test_revealing_terms_are_masked_beside_identifiers_only(spark):
+def test_revealing_terms_are_masked_and_ordinary_ones_stay(spark):
     # Made-up people: the name stands beside one address in several texts, and in no others.
     told = [f"note {i} from here zorblatt writes to zb@example.com about the plan {i}" for i in range(4)]
     other = [f"note {i} about the plan and writes to from here {i * 7}" for i in range(30)]
@@ -73,6 +73,17 @@ def test_revealing_terms_are_masked_beside_identifiers_only(spark):
     assert out[0].row == "kept" and out[0].n_chars == len(out[0].text)
 
 
+def test_revealing_terms_are_found_in_whole_texts_and_masked_everywhere(spark):
+    # Made-up people: the name stands far from the address, and once in a text without it.
+    filler = "the plan goes on from here to there and back " * 5
+    told = [f"Zorblatt said {filler}{i} zb@example.com zorblatt" for i in range(6)]
+    other = [f"said {filler}{i}" for i in range(60)]
+    out = [r.text for r in personal_data.sanitise(documents(spark, [*told, *other, "said 7zorblatt, the plan"])).orderBy("doc_id").collect()]
+    assert not any("zorblatt" in text.lower() for text in out)
+    assert out[6:66] == other and out[66].startswith("said 7") and out[66].endswith(", the plan")
+    assert all(filler in text for text in out[:6])
+
+
 def test_shards_are_even_and_few_rows_move(spark):
     docs = documents(spark, [str(i) for i in range(3001)])
     rows = {n: {r.doc_id: r for r in sharding.assign(docs, n).collect()} for n in (16, 17)}
