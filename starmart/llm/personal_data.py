@@ -5,7 +5,12 @@ pattern and check. Masking them may not be enough: a name that always stands in
 address reveals it. So the corpus is asked how much each term tells about the identifiers
 it shares a text with: with p(e) the share of documents that hold identifier e, and p(e|t) the share of the
 documents with term t that hold it, the disclosure is log(p(e|t) / p(e)) / -log p(e).
-It is 1 if the term occurs only with the identifier and 0 if it says nothing. Terms
+It is 1 if the term occurs only with the identifier and 0 if it says nothing.
+
+Most identifiers stand in one text or two, where any rare word meets only them. So the disclosure is
+weighed by the evidence for the link, and each piece of it halves the doubt: a text in which both stand, a text in
+which the term meets another identifier of the same family (its domain or number prefix), and an address
+that is spelled with the term. Texts count less the more often the term stands elsewhere. Terms
 from ``GENERALISE`` on are replaced by a general placeholder, from ``REMOVE`` on they are cut,
 wherever they stand, also in texts without the identifier.
 
@@ -37,8 +42,8 @@ PATTERNS = {
 SIGNS = {"email": "[@]", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]{11}", "phone": r"\+[0-9]"}
 WORD = r"\p{L}[\p{L}\p{N}]+"
 
-#: Distinct texts in which term and identifier must meet before a link is believed.
-LEAST_TEXTS = 3
+#: What a larger family of identifiers has in common: the domain, the network, the issuer, the area.
+FAMILIES = {"email": "@(.*)", "ip": r"^([0-9]+\.[0-9]+\.[0-9]+)\.", "card": "^([0-9]{6})", "phone": "^([0-9]{4})"}
 GENERALISE, REMOVE = 0.6, 0.9
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
@@ -118,30 +123,53 @@ def lowered(words: str) -> Column:
     return F.array_distinct(F.transform(words, F.lower))
 
 
+def family(e: Column) -> Column:
+    """The kind of an identifier with its domain or number prefix."""
+    value = F.when(e["kind"].isin("card", "phone"), digits(e["value"])).otherwise(e["value"])
+    part = F.coalesce(*[F.when(e["kind"] == k, F.regexp_extract(value, p, 1)) for k, p in FAMILIES.items()])
+    return F.concat_ws(":", e["kind"], part)
+
+
 def disclosures(seen: DataFrame) -> DataFrame:
     """The terms that tell much about some identifier: ``term`` and its highest ``disclosure``.
 
     ``seen`` has one row per document: ``print``, a hash of the text, the identifiers ``found``
     and the distinct ``words`` beside them. A term meets every identifier of its text, however
-    far apart they stand. Only pairs that meet in enough distinct texts are scored.
+    far apart they stand.
     """
-    named = F.array_distinct(F.transform("found", lambda e: F.concat_ws(":", e["kind"], e["value"])))
-    some = save(seen.where(F.size("found") > 0).select("print", named.alias("named"), lowered("words").alias("terms"))
-                .dropDuplicates(["print"]), "identified")
-    entities = some.select(F.explode("named").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = (some.select(F.explode("named").alias("entity"), "terms").select("entity", F.explode("terms").alias("term"))
-             .groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS))
+    named = F.array_distinct(F.transform("found", lambda e: F.struct(
+        F.xxhash64(e["kind"], e["value"]).alias("entity"), F.xxhash64(family(e)).alias("family"),
+        F.when(e["kind"] == "email", e["value"]).otherwise("").alias("address"))))
+    seen = seen.select("print", named.alias("named"), lowered("words").alias("terms"))
+    some = save(seen.where(F.size("named") > 0).dropDuplicates(["print"]), "identified")
+    entities = save(some.select(F.explode("named.entity").alias("entity")).groupBy("entity")
+                    .agg(F.count("*").alias("n_entity")), "entities")
+    total = float(max(seen.count(), 2))
+    most = entities.agg(F.max("n_entity")).first()[0] or 0
+
     # Each of n equal texts counts as an n-th, so terms are added up where they stand.
     copies = save(seen.groupBy("print").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
-    terms = (seen.join(copies, "print", "left").select((1 / F.coalesce("copies", F.lit(1))).alias("part"),
-                                                       F.explode(lowered("words")).alias("term"))
-             .groupBy("term").agg(F.round(F.sum("part")).alias("n_term")))
-    total = F.lit(float(max(seen.count(), 2)))
+    part, spelled = 1 / F.coalesce("copies", F.lit(1)), lambda e: F.contains(e["address"], F.col("term"))
+    terms = (seen.join(copies, "print", "left").select(part.alias("part"), "named", F.explode("terms").alias("term"))
+             .groupBy("term").agg(F.round(F.sum("part")).alias("n_term"), F.max(F.exists("named", spelled)).alias("spelled"),
+                                  F.round(F.sum(F.when(F.size("named") > 0, F.col("part")))).alias("n_some")))
+    # No other term can reach the least disclosure: it is too common, or one text is all the evidence.
+    able = (F.col("n_term") <= total * (most / total) ** GENERALISE + 1) & ((F.col("n_some") > 1) | F.col("spelled"))
+    terms = save(terms.where(able).select("term", "n_term"), "terms")
+
+    met = some.select("print", F.explode("terms").alias("term")).join(terms, "term").join(some.select("print", "named"), "print")
+    pairs = (met.select("term", "n_term", F.explode("named").alias("_e"))
+             .groupBy("term", "n_term", "_e.entity", "_e.family", spelled(F.col("_e")).cast("int").alias("spelled"))
+             .agg(F.count("*").alias("both")))
+    kin = (met.select("term", F.explode(F.array_distinct("named.family")).alias("family"))
+           .groupBy("term", "family").agg(F.count("*").alias("n_kin")))
     rare = F.log(total / F.col("n_entity"))
     told = F.log(total * F.col("both") / (F.col("n_entity") * F.col("n_term")))
-    disclosure = F.when(rare > 0, F.least(told / rare, F.lit(1.0))).otherwise(0.0)
-    return (pairs.join(terms, "term").join(entities, "entity").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
-            .where(F.col("disclosure") >= GENERALISE))
+    evidence = (F.col("both") * F.sqrt(F.col("both") / F.col("n_term")) + F.col("spelled")
+                + (F.col("n_kin") - F.col("both")) * F.col("n_kin") / F.col("n_term"))
+    disclosure = F.when(rare > 0, F.least(told / rare, F.lit(1.0)) * (1 - F.pow(F.lit(0.5), evidence))).otherwise(0.0)
+    return (pairs.join(kin, ["term", "family"]).join(entities, "entity")
+            .groupBy("term").agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE))
 
 
 def revealing(seen: DataFrame) -> DataFrame:

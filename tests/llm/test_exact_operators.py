@@ -84,6 +84,16 @@ def test_revealing_terms_are_found_in_whole_texts_and_masked_everywhere(spark):
     assert all(filler in text for text in out[:6])
 
 
+def test_identifiers_seen_once_have_revealing_terms(spark):
+    # Made-up people and firms: each address stands in one text only.
+    told = ["the plan of Zorblatt is here, zorblatt@example.com", *[f"the plan of Quuxcorp {i} is here, a{i}@quux.example" for i in range(3)],
+            "the plan is here perhaps, b@example.org"]
+    other = [f"the plan is here {i}" for i in range(60)]
+    out = [r.text for r in personal_data.sanitise(documents(spark, [*told, *other])).orderBy("doc_id").collect()]
+    assert "Zorblatt" not in out[0] and not any("Quuxcorp" in text for text in out)
+    assert out[4] == "the plan is here perhaps, [EMAIL]" and out[5:] == other
+
+
 def test_shards_are_even_and_few_rows_move(spark):
     docs = documents(spark, [str(i) for i in range(3001)])
     rows = {n: {r.doc_id: r for r in sharding.assign(docs, n).collect()} for n in (16, 17)}
