@@ -144,7 +144,7 @@ def disclosures(seen: DataFrame) -> DataFrame:
     some = save(seen.where(F.size("named") > 0).dropDuplicates(["print"]), "identified")
     entities = save(some.select(F.explode("named.entity").alias("entity")).groupBy("entity")
                     .agg(F.count("*").alias("n_entity")), "entities")
-    total = float(max(seen.count(), 2))
+    total = float(max(seen.select("print").distinct().count(), 2))
     most = entities.agg(F.max("n_entity")).first()[0] or 0
 
     # Each of n equal texts counts as an n-th, so terms are added up where they stand.

@@ -94,6 +94,14 @@ def test_identifiers_seen_once_have_revealing_terms(spark):
     assert out[4] == "the plan is here perhaps, [EMAIL]" and out[5:] == other
 
 
+def test_copies_do_not_make_ordinary_terms_revealing(spark):
+    # Made-up address: "perhaps" stands with it in four texts and without it in six.
+    texts = [f"the plan {i} perhaps x@example.com" for i in range(4)] + [f"the plan {i} perhaps" for i in range(6)]
+    texts += [f"the plan {i}" for i in range(26)] + ["the plan"] * 1000
+    out = personal_data.sanitise(documents(spark, texts))
+    assert out.where("text like '%perhaps%'").count() == 10
+
+
 def test_shards_are_even_and_few_rows_move(spark):
     docs = documents(spark, [str(i) for i in range(3001)])
     rows = {n: {r.doc_id: r for r in sharding.assign(docs, n).collect()} for n in (16, 17)}
