@@ -4,10 +4,10 @@ Sorting all suffixes of a corpus is too much to shuffle, so only samples are sor
 places in a text, modulo ``PERIOD``, are a difference cover: wherever two equal strings begin, at least
 one sampled place lies at the same distance in both, within their first ``PERIOD`` bytes.
 
-1. Sampled suffixes are named by their first bytes, and the names are sorted. A string can only be repeated
-   if it holds a sample whose name is.
-2. The same sort takes the names of whole blocks: texts are cut where their bytes
-   say so, hence copies are cut alike, and a block seen before needs no closer look.
+1. Texts are cut into blocks where their bytes say so, hence copies are cut alike. A block seen before needs no
+   closer look, as all its strings stand earlier too.
+2. Sampled suffixes outside of such blocks are named by their first bytes, and the names are sorted. A string can
+   only be repeated if it holds a sample whose name is.
 3. The suffixes that remain are those near repeated samples. They are named by all their
    ``LENGTH`` bytes and sorted; of equal neighbours, all but the earliest are repeats.
 
@@ -22,7 +22,7 @@ Null texts are empty. Empty tables give empty results. Extra columns are ignored
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +32,14 @@ from pyspark.sql import functions as F
 from starmart.llm import wordhash
 from starmart.llm.tables import read, save
 
-LENGTH, PERIOD = 100, 73
+LENGTH, PERIOD = 100, 57
 #: Every remainder modulo ``PERIOD`` is a difference of two of these.
-COVER = [1, 2, 4, 8, 16, 32, 37, 55, 64]
+COVER = [0, 1, 3, 13, 32, 36, 43, 52]
 PREFIX = LENGTH - PERIOD + 1
 #: A text is cut where a hash of this many bytes ends in so many zero bits.
 CUT_BYTES, CUT_BITS = 16, 6
-#: Text bytes whose names one task sorts, and the least number of such tasks.
-BUCKET_BYTES, LEAST_BUCKETS = 64 << 20, 16
+#: Names that one task sorts, and the least number of such tasks.
+BUCKET, LEAST_BUCKETS = 1 << 21, 16
 
 SAMPLE, STRING, DECIDED = 0, 1, 2
 NAMES = "bucket int, kind int, names binary, count int, keys binary, starts binary, sizes binary"
@@ -118,27 +118,42 @@ def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         ["bucket", "kind", "names", "count", "keys", "starts", "sizes"])
 
 
-def first_names(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Names of the samples and blocks of each text (columns ``key`` and ``text``)."""
+def block_names(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Names of the blocks of each text, with the strings on their last places."""
     for batch in batches:
         ids = np.asarray(batch.column("key"))
         for at, to, data, offsets in wordhash.slices(batch.column("text")):
-            strings, sizes = Strings(data), np.diff(offsets)
-            owner = np.repeat(np.arange(to - at), sizes)
-            place, end = np.arange(len(data)) - offsets[owner], offsets[owner + 1]
-            left = end - np.arange(len(data))
-            samples = np.flatnonzero(SAMPLED[place % PERIOD] & (left >= PREFIX) & (sizes[owner] >= LENGTH))
-            keys = ids[at:to][owner[samples]]
-            rows = list(sent(SAMPLE, strings.names(samples, samples + PREFIX), keys, place[samples], np.zeros(len(samples), np.int64), buckets)) \
-                if len(samples) else []
-            open_ = np.flatnonzero(left >= LENGTH)
+            strings, owner = Strings(data), np.repeat(np.arange(to - at), np.diff(offsets))
+            open_ = np.flatnonzero(offsets[owner + 1] - np.arange(len(data)) >= LENGTH)
             marks = strings.names(open_, open_ + CUT_BYTES) & np.uint64((1 << CUT_BITS) - 1)
-            cuts = open_[(marks == 0) | (place[open_] == 0)]
+            cuts = open_[(marks == 0) | (open_ == offsets[owner[open_]])]
             if len(cuts):
-                stop = np.minimum(np.r_[cuts[1:], len(data)], end[cuts] - LENGTH + 1)  # first place after a block's strings
-                rows += sent(STRING, strings.names(cuts, stop + LENGTH - 1), ids[at:to][owner[cuts]], place[cuts], stop - cuts, buckets)
-            if rows:
-                yield as_batch(rows)
+                owner = owner[cuts]
+                stop = np.minimum(np.r_[cuts[1:], len(data)], offsets[owner + 1] - LENGTH + 1)  # first place after a block's strings
+                yield as_batch(list(sent(STRING, strings.names(cuts, stop + LENGTH - 1), ids[at:to][owner], cuts - offsets[owner],
+                                         stop - cuts, buckets)))
+
+
+def sample_names(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Names of the sampled suffixes that lie in a string outside of the places from ``begins`` to ``ends``."""
+    for batch in batches:
+        ids = np.asarray(batch.column("key"))
+        for at, to, data, offsets in wordhash.slices(batch.column("text")):
+            begins, ends = (batch.column(c).slice(at, to - at) for c in ("begins", "ends"))
+            first = np.repeat(offsets[:-1], np.asarray(begins.value_lengths()))
+            seen = np.zeros(len(data) + 1, np.int32)
+            np.add.at(seen, first + np.asarray(begins.flatten()), 1)
+            np.add.at(seen, first + np.asarray(ends.flatten()), -1)
+            owner, place = np.repeat(np.arange(to - at), np.diff(offsets)), np.arange(len(data))
+            left = offsets[owner + 1] - place
+            before = np.r_[0, np.cumsum((np.cumsum(seen)[:-1] == 0) & (left >= LENGTH))]  # open places before each byte
+            samples = np.flatnonzero(SAMPLED[(place - offsets[owner]) % PERIOD] & (left >= PREFIX))
+            owner = owner[samples]
+            samples_ = before[samples + 1] > before[np.maximum(samples - PERIOD + 1, offsets[owner])]
+            samples, owner = samples[samples_], owner[samples_]
+            if len(samples):
+                yield as_batch(list(sent(SAMPLE, Strings(data).names(samples, samples + PREFIX), ids[at:to][owner],
+                                         samples - offsets[owner], np.zeros(len(samples), np.int64), buckets)))
 
 
 def window_names(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -220,16 +235,16 @@ def open_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         samples, row = per_document(batch.column("samples"))
         near = joined(row + np.maximum(samples - PERIOD + 1, 0), row + samples + 1)
-        blocks, row = per_document(batch.column("blocks"))
-        seen = joined(row + blocks, row + blocks + per_document(batch.column("sizes"))[0])
+        begins, row = per_document(batch.column("begins"))
+        seen = row + begins, row + per_document(batch.column("ends"))[0]
         yield pa.RecordBatch.from_arrays([batch.column("key"), *as_lists(len(batch), *without(*near, seen))], ["key", "begins", "ends"])
 
 
-def covered_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that repeated strings cover."""
+def merged(batches: Iterator[pa.RecordBatch], more: int = 0) -> Iterator[pa.RecordBatch]:
+    """The ranges that ``sizes`` and ``more`` places from ``starts`` on cover."""
     for batch in batches:
         starts, row = per_document(batch.column("starts"))
-        spans = joined(row + starts, row + starts + per_document(batch.column("sizes"))[0] + LENGTH - 1)
+        spans = joined(row + starts, row + starts + per_document(batch.column("sizes"))[0] + more)
         yield pa.RecordBatch.from_arrays([batch.column("key"), *as_lists(len(batch), *spans)], ["key", "begins", "ends"])
 
 
@@ -246,19 +261,27 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """``key`` and the merged byte ranges (``begins``, ``ends``) of strings that stand earlier too."""
-    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
-    sort = lambda names: names.groupBy("bucket", "kind").applyInArrow(compared, MARKS)
-    texts = rows.select("key", "text").where(F.octet_length("text") >= LENGTH)
-    marks = save(sort(texts.mapInArrow(lambda b: first_names(b, buckets), NAMES)), "repeated-names")
-    listed = lambda kind, c: F.flatten(F.collect_list(F.when(F.col("kind") == kind, F.col(c))))
-    near = marks.groupBy("key").agg(listed(SAMPLE, "starts").alias("samples"), listed(STRING, "starts").alias("blocks"), listed(STRING, "sizes").alias("sizes"))
     places = "key long, begins array<int>, ends array<int>"
+    listed = lambda marks: marks.groupBy("key").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "sizes")])
+    none = F.array().cast("array<int>")
+
+    def sort(texts: DataFrame, names: Callable, count: int) -> DataFrame:
+        buckets = max(LEAST_BUCKETS, count // BUCKET)
+        return texts.mapInArrow(lambda b: names(b, buckets), NAMES).groupBy("bucket", "kind").applyInArrow(compared, MARKS)
+
+    texts = rows.select("key", "text").where(F.octet_length("text") >= LENGTH)
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = save(sort(texts, block_names, size >> CUT_BITS), "repeated-blocks")
+    seen = save(listed(blocks).mapInArrow(merged, places), "seen-places")
+    outside = texts.join(seen, "key", "left").select("key", "text", *[F.coalesce(c, none).alias(c) for c in ("begins", "ends")])
+    samples = sort(outside, sample_names, size * len(COVER) // PERIOD)
+    near = samples.groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("samples")).join(seen, "key", "left")
+    near = near.select("key", "samples", *[F.coalesce(c, none).alias(c) for c in ("begins", "ends")])
     open_ = save(near.mapInArrow(open_places, places).where(F.size("begins") > 0), "open-places")
-    windows = texts.join(open_, "key").select("key", "text", "begins", "ends")
-    later = marks.where(F.col("kind") == STRING).unionByName(sort(windows.mapInArrow(lambda b: window_names(b, buckets), NAMES)))
-    later = later.groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("sizes")).alias("sizes"))
-    return save(later.mapInArrow(covered_spans, places), "repeated-spans")
+    length = F.aggregate(F.arrays_zip("begins", "ends"), F.lit(0).cast("long"), lambda n, r: n + r["ends"] - r["begins"])
+    count = open_.agg(F.coalesce(F.sum(length), F.lit(0))).first()[0]
+    later = blocks.unionByName(sort(texts.join(open_, "key").select("key", "text", "begins", "ends"), window_names, count))
+    return save(listed(later).mapInArrow(lambda b: merged(b, LENGTH - 1), places), "repeated-spans")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
