@@ -83,3 +83,14 @@ SELECT h.Country, CAST(sum(f.FinalPrice) AS DECIMAL(20,2)) AS Revenue,
 FROM fact f LEFT JOIN h ON f.CustomerID = h.CustomerID AND h.valid_from <= f.OrderDate
      AND (h.valid_to IS NULL OR f.OrderDate < h.valid_to)
 GROUP BY h.Country"""
+
+
+VERSIONED_STAR_BUILD_SQL = (STAR_CTES + ", p AS (" + PRODUCT_SCD2_HISTORY_SQL + "), s AS (" + SUPPLIER_SCD2_HISTORY_SQL
+                            + "), c AS (" + CUSTOMER_SCD2_HISTORY_SQL + """)
+SELECT fact_orderdetailID, OrderID, OrderDate, Quantity, CAST(Quantity * p.Price AS DECIMAL(10,2)) AS FinalPrice,
+       f.ProductID, p.valid_from AS ProductValidFrom, p.CategoryID, p.SupplierID, s.valid_from AS SupplierValidFrom,
+       f.CustomerID, c.valid_from AS CustomerValidFrom
+FROM fact f
+LEFT JOIN p ON p.ProductID = f.ProductID AND OrderDate >= p.valid_from AND OrderDate < coalesce(p.valid_to, 'infinity')
+LEFT JOIN s ON s.SupplierID = p.SupplierID AND OrderDate >= s.valid_from AND OrderDate < coalesce(s.valid_to, 'infinity')
+LEFT JOIN c ON c.CustomerID = f.CustomerID AND OrderDate >= c.valid_from AND OrderDate < coalesce(c.valid_to, 'infinity')""")

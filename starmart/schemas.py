@@ -47,11 +47,11 @@ class TableSpec:
     def bounded(self) -> list[Column]:
         return [c for c in self.columns if c.max_length is not None]
 
-    def ddl(self) -> str:
-        """Column list for CREATE TABLE, with VARCHAR(n) for bounded text."""
+    def ddl(self, bounded: bool = True) -> str:
+        """Column list for CREATE TABLE, with VARCHAR(n) for bounded text, or text of any length."""
         parts = []
         for c in self.columns:
-            if c.max_length is not None:
+            if bounded and c.max_length is not None:
                 parts.append(f"`{c.name}` VARCHAR({c.max_length})")
             else:
                 parts.append(f"`{c.name}` {c.dtype.simpleString()}")

@@ -75,6 +75,15 @@ class Warehouse:
             made.append(spec.name)
         return made
 
+    def declare_empty(self, specs: Iterable[TableSpec], layer: str) -> None:
+        """Point the names of ``specs`` at new, empty tables of their declared types that take text of any length."""
+        run_id = new_run_id()
+        self.create_namespaces()
+        for spec in specs:
+            self.drop_tables(layer, [spec.name])
+            self.spark.sql(f"CREATE TABLE {self.qualified(layer, spec.name)} ({spec.ddl(bounded=False)}) "
+                           f"USING parquet LOCATION '{self.new_location(layer, spec.name, run_id)}'")
+
     def setup(self) -> None:
         self.create_namespaces()
         self.create_declared_tables(STAGING, STAGING_LAYER)
