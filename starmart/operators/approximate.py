@@ -49,3 +49,26 @@ def heavy_hitter_products(fact: DataFrame, share: float = 0.01) -> DataFrame:
     total = fact.select(F.count(F.lit(1))).scalar()
     return (per.where(F.col("_n") > F.lit(share) * total)
             .select("ProductID", F.col("_n").cast("double").alias("LinesEstimate")))
+
+
+def daily_customer_sketches(fact: DataFrame, log_entries: int = 14) -> DataFrame:
+    """One theta sketch of the buying customers per order date.
+
+    A sketch keeps at most 2^``log_entries`` hashes (128 kB), however many customers buy; the relative
+    standard error of a union is about 1 / 2^(``log_entries`` / 2), below one percent.
+    """
+    return (fact.where(F.col("CustomerID").isNotNull()).groupBy(F.to_date("OrderDate").alias("OrderDay"))
+            .agg(F.theta_sketch_agg("CustomerID", log_entries).alias("customers")))
+
+
+def shared_customers(sketches: DataFrame, period: F.Column, log_entries: int = 14) -> DataFrame:
+    """For each pair of periods, estimates of the customers of either and of both, from daily sketches alone.
+
+    ``period`` maps ``OrderDay`` to the first day of its period. Periods are few, so all pairs of them are formed.
+    """
+    periods = sketches.groupBy(period.alias("_period")).agg(F.theta_union_agg("customers", log_entries).alias("_customers"))
+    side = lambda name: periods.select(F.col("_period").alias(name), F.col("_customers").alias(f"_{name}"))
+    pairs = side("First").join(side("Second"), F.col("First") < F.col("Second"))
+    estimate = lambda sketch: F.theta_sketch_estimate(sketch).cast("double")
+    return pairs.select("First", "Second", estimate(F.theta_union("_First", "_Second", log_entries)).alias("EitherEstimate"),
+                        estimate(F.theta_intersection("_First", "_Second")).alias("BothEstimate"))

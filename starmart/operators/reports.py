@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import am_pm, day_name, day_of_week, month_start
-from starmart.operators.ranking import count_below
+from starmart.operators.ranking import count_below, sum_above
 from starmart.session import materialize
 
 
@@ -357,3 +357,23 @@ def customer_churn_flags(fact: DataFrame, inactive_days: int = 180) -> DataFrame
     return per.select("CustomerID", "LastOrderDate", "Orders", "Revenue",
                       idle.alias("DaysSinceLastOrder"),
                       (idle > inactive_days).alias("Churned"))
+
+
+def product_abc_classes(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product with its revenue, the share of revenue that better sellers make, and its class.
+
+    Class A lies within the first 80 % of revenue, B within the first 95 %; products of equal revenue share a
+    class, and those without revenue are in C.  Shares are compared as exact decimals.
+    """
+    sold = fact.groupBy("ProductID").agg(F.sum("FinalPrice").cast("decimal(20,2)").alias("Revenue"))
+    revenue = materialize(products.select("ProductID", "ProductName").join(sold, "ProductID", "left")
+                          .withColumn("Revenue", F.coalesce("Revenue", F.lit(0)).cast("decimal(20,2)")))
+    earning = revenue.where("Revenue > 0")
+    total = earning.select(F.sum("Revenue").cast("decimal(30,2)")).scalar()
+    ahead = F.when(F.col("Revenue") > 0, F.col("above")).otherwise(total)
+    ranked = revenue.join(sum_above(earning, "Revenue"), "Revenue", "left").withColumns({"_ahead": ahead, "_total": total})
+    letter = (F.when(100 * F.col("_ahead") < 80 * F.col("_total"), "A")
+              .when(100 * F.col("_ahead") < 95 * F.col("_total"), "B").otherwise("C"))
+    return ranked.select("ProductID", "ProductName", "Revenue",
+                         (F.col("_ahead").cast("double") / F.col("_total").cast("double")).alias("ShareAhead"),
+                         letter.alias("abc_class"))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import month_start
 from starmart.functions.money import null_as_zero
 from starmart.operators import approximate as approx
-from starmart.operators import baskets, modeling, trends
+from starmart.operators import baskets, modeling, recommend, trends
 from starmart.operators import dashboard as q
 from starmart.operators import views as v
 from starmart.operators.fact import dropped_lines, fact_lines_with_landing
 from starmart.plans.inputs import StarInputs
+from starmart.sources.warehouse import DWH_LAYER, Warehouse
 
 
 def revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,3 +113,21 @@ def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return modeling.revenue_forecast(StarInputs(spark, source_dir).fact_lines)
+
+
+def sales_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seasonal index of each calendar month against the long-term trend."""
+    s = StarInputs(spark, source_dir)
+    return trends.sales_seasonality(q.monthly_sales(v.v_sales_trends_by_order_date(s.fact_lines)))
+
+
+def customers_shared_between_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save one sketch of customers per order date, then estimate what each pair of months has in common."""
+    sketches = approx.daily_customer_sketches(StarInputs(spark, source_dir).fact_lines)
+    saved = Warehouse.for_session(spark).publish({"daily_customers": sketches}, DWH_LAYER)["daily_customers"]
+    return approx.shared_customers(saved, F.trunc("OrderDay", "month")).withColumnsRenamed({"First": "FirstMonth", "Second": "SecondMonth"})
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to ten products for each buying customer that customers of like taste buy."""
+    return recommend.recommendations(StarInputs(spark, source_dir).fact_lines)

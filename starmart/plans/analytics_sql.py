@@ -70,3 +70,14 @@ CO_PURCHASED_PRODUCT_PAIRS_SQL = STAR_CTES + """
 SELECT a.ProductID AS ProductA, b.ProductID AS ProductB, CAST(count(*) AS BIGINT) AS Orders
 FROM op a JOIN op b ON a.OrderID = b.OrderID AND a.ProductID < b.ProductID
 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
+SALES_SEASONALITY_SQL = _MONTHLY + """
+, trend AS (
+  SELECT m.YearMonth, any_value(m.MonthlySales) AS sales,
+         sum(n.MonthlySales * CASE WHEN abs(datediff('month', m.YearMonth, n.YearMonth)) = 6 THEN 1 ELSE 2 END)::DOUBLE / 24 AS level
+  FROM monthly m JOIN monthly n ON n.YearMonth BETWEEN m.YearMonth - INTERVAL 6 MONTH AND m.YearMonth + INTERVAL 6 MONTH
+  GROUP BY m.YearMonth HAVING count(n.MonthlySales) = 13)
+SELECT month(YearMonth)::INTEGER AS month, strftime(YearMonth, '%b') AS monthAsString,
+       avg(sales::DOUBLE / level) AS SeasonalIndex, count(*) AS Years
+FROM trend WHERE level > 0 GROUP BY 1, 2"""

@@ -142,3 +142,9 @@ def category_country_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_churn_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buying customers flagged when inactive for more than 180 days."""
     return r.customer_churn_flags(StarInputs(spark, source_dir).fact_lines)
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A, B and C products by their part in revenue."""
+    s = StarInputs(spark, source_dir)
+    return r.product_abc_classes(s.fact_lines, s.staging.products)

@@ -256,3 +256,17 @@ SELECT CustomerID, LastOrderDate, Orders, Revenue,
          AS DaysSinceLastOrder,
        date_diff('day', LastOrderDate, (SELECT d FROM latest)) > 180 AS Churned
 FROM per"""
+
+
+PRODUCT_ABC_CLASSES_SQL = STAR_CTES + """
+, r AS (
+  SELECT ProductID, ProductName, coalesce(sum(FinalPrice), 0)::DECIMAL(20,2) AS Revenue
+  FROM stg_products LEFT JOIN fact USING (ProductID) GROUP BY ALL
+), a AS (
+  SELECT *, coalesce(sum(greatest(Revenue, 0)) OVER (ORDER BY greatest(Revenue, 0) DESC RANGE BETWEEN UNBOUNDED PRECEDING
+                                                     AND CURRENT ROW EXCLUDE GROUP), 0) AS ahead,
+         nullif(sum(greatest(Revenue, 0)) OVER (), 0) AS total
+  FROM r)
+SELECT ProductID, ProductName, Revenue, ahead::DOUBLE / total::DOUBLE AS ShareAhead,
+       CASE WHEN 100 * ahead < 80 * total THEN 'A' WHEN 100 * ahead < 95 * total THEN 'B' ELSE 'C' END AS abc_class
+FROM a"""
