@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.money import line_value
 from starmart.operators.fact import dated_orders
 from starmart.schemas import STG_ORDER_DETAILS, STG_ORDERS, TableSpec
+from starmart.sources.landed import LandedBatches
 from starmart.sources.raw_files import CSV_OPTIONS, typed
 
 
@@ -74,8 +75,9 @@ def dedup_order_lines(spark: SparkSession, landing: str, table_path: str, checkp
     def stage(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.withColumn("landed_day", F.to_date("landed_at")).dropDuplicates(["OrderDetailID"])
         if batch_id > 0:
+            days = [r[0] for r in fresh.select("landed_day").distinct().collect()]
             earlier = (_staged(batch.sparkSession, table_path)
-                       .where(F.col("batch_id") < batch_id).select(*keys))
+                       .where((F.col("batch_id") < batch_id) & F.col("landed_day").isin(days)).select(*keys))
             fresh = fresh.join(earlier, keys, "left_anti")
         (fresh.hint("rebalance", "landed_day").write.mode("overwrite")
          .partitionBy("landed_day").parquet(f"{table_path}/batch_id={batch_id}"))
@@ -146,7 +148,8 @@ def daily_revenue_stream(spark: SparkSession, landing: str, orders: DataFrame,
     Landed lines join the order and product tables (a stream-static join,
     re-read every batch), then aggregate by order date with no watermark, so
     a line landing weeks late still counts.  State is one row per calendar
-    day.  Every batch overwrites the result table with the complete result.
+    day.  Every batch writes the complete result to a folder of its own, so a failed
+    write leaves the last one; ``daily_revenue`` reads the newest.
     """
     lines = read_landing(spark, landing, STG_ORDER_DETAILS, max_files_per_trigger)
     priced = (lines.select("OrderID", "ProductID", "Quantity")
@@ -158,50 +161,44 @@ def daily_revenue_stream(spark: SparkSession, landing: str, orders: DataFrame,
         F.sum("FinalPrice").cast("decimal(20,2)").alias("Revenue"),
         F.count(F.lit(1)).alias("Lines"))
 
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
-
     writer = (daily.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(overwrite))
+              .option("checkpointLocation", checkpoint).foreachBatch(_write_batch_log(result_path)))
     return _run(writer, available_now)
 
 
-# -- stream-stream fact join ---------------------------------------------------------
+def daily_revenue(spark: SparkSession, result_path: str) -> DataFrame:
+    """The newest complete result of ``daily_revenue_stream``."""
+    results = spark.read.parquet(result_path)
+    return results.where(F.col("batch_id") == results.select(F.max("batch_id")).scalar()).drop("batch_id")
+
+
+# -- fact join ---------------------------------------------------------
 def fact_join_stream(spark: SparkSession, order_landing: str, line_landing: str,
                      products: DataFrame, table_path: str, checkpoint: str,
-                     line_lead: str | None = None, order_lag: str | None = None,
                      available_now: bool = True,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Build fact lines as order headers and lines land, whichever comes first.
-
-    An inner stream-stream join on OrderID keeps both sides in the state
-    store, so a line landing before its order is matched when the order
-    lands, and a corrected order landing later matches earlier lines too.
-    With ``line_lead`` and ``order_lag`` (how much earlier a line may land
-    than its order, and how much later), both sides get watermarks and the
-    join a landing-time range, and state older than that is dropped;
-    without them state is kept for every key, which is exact for any delay.
+    """Build fact lines as order headers and lines land, whichever comes first; ``joined_facts`` reads them.
+
+    Landed rows wait in saved tables (see :mod:`starmart.sources.landed`), not in the stream's state,
+    so the state doesn't grow, a line may land any time before or after its order, and a
+    corrected order matches earlier lines too.  A batch that is run again replaces what it wrote before.
     """
-    orders = read_landing(spark, order_landing, STG_ORDERS, max_files_per_trigger)
-    lines = read_landing(spark, line_landing, STG_ORDER_DETAILS, max_files_per_trigger)
-    o = (orders.where(F.col("OrderDate").isNotNull())
-         .select(F.col("OrderID").alias("o_OrderID"), "OrderDate", "CustomerID",
-                 event_time("landed_at").alias("order_landed_at")))
-    ln = lines.select(F.col("OrderDetailID").alias("fact_orderdetailID"), "OrderID",
-                      "ProductID", "Quantity", event_time("landed_at").alias("line_landed_at"))
-    cond = F.col("OrderID") == F.col("o_OrderID")
-    if line_lead and order_lag:
-        o = o.withWatermark("order_landed_at", order_lag)
-        ln = ln.withWatermark("line_landed_at", line_lead)
-        cond = (cond
-                & (F.col("line_landed_at") >= F.col("order_landed_at")
-                   - F.expr(f"INTERVAL {line_lead}"))
-                & (F.col("line_landed_at") <= F.col("order_landed_at")
-                   + F.expr(f"INTERVAL {order_lag}")))
-    joined = ln.join(o, cond, "inner").join(products.select("ProductID", "Price"), "ProductID")
-    fact = joined.select("fact_orderdetailID",
-                         line_value(F.col("Quantity"), F.col("Price")).alias("FinalPrice"),
-                         "Quantity", "OrderDate", "OrderID", "CustomerID", "ProductID")
-    writer = (fact.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", table_path))
-    return _run(writer, available_now)
+    order, line = F.lit("order").alias("_kind"), F.lit("line").alias("_kind")
+    rows = read_landing(spark, order_landing, STG_ORDERS, max_files_per_trigger).select("*", order).unionByName(
+        read_landing(spark, line_landing, STG_ORDER_DETAILS, max_files_per_trigger).select("*", line), allowMissingColumns=True)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        landed = LandedBatches(batch.sparkSession, f"{table_path}/landed")
+        fact = landed.add(str(batch_id), batch.where("_kind = 'line'"), batch.where("_kind = 'order'"), products,
+                          F.col("batch").cast("long") < batch_id)
+        fact.select(*JOINED).write.mode("overwrite").parquet(f"{table_path}/facts/batch_id={batch_id}")
+
+    return _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(match), available_now)
+
+
+JOINED = ["fact_orderdetailID", "FinalPrice", "Quantity", "OrderDate", "OrderID", "CustomerID", "ProductID"]
+
+
+def joined_facts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The fact lines that ``fact_join_stream`` has built."""
+    return spark.read.parquet(f"{table_path}/facts").select(*JOINED)
