@@ -153,10 +153,10 @@ def verdicts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def accept(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, with all their columns."""
-    bad = save(verdicts(docs, benchmark).where("contaminated")
-               .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), "contaminated")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(bad, same, "left_anti")
+    bad = save(verdicts(docs, benchmark).where("contaminated").select("doc_id", "text_hash").distinct(), "contaminated")
+    boxed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    return boxed.join(bad, same, "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
