@@ -163,10 +163,13 @@ def disclosures(seen: DataFrame) -> DataFrame:
              .agg(F.count("*").alias("both")))
     kin = (met.select("term", F.explode(F.array_distinct("named.family")).alias("family"))
            .groupBy("term", "family").agg(F.count("*").alias("n_kin")))
+    families = some.select(F.explode(F.array_distinct("named.family")).alias("family")).groupBy("family").agg(F.count("*").alias("n_family"))
+    # A firm's name stands in much of what mentions its addresses; a word that meets a large provider now and then does not.
+    kin = kin.join(families, "family").withColumn("weight", F.col("n_kin") / F.col("n_family"))
     rare = F.log(total / F.col("n_entity"))
     told = F.log(total * F.col("both") / (F.col("n_entity") * F.col("n_term")))
     evidence = (F.col("both") * F.sqrt(F.col("both") / F.col("n_term")) + F.col("spelled")
-                + (F.col("n_kin") - F.col("both")) * F.col("n_kin") / F.col("n_term"))
+                + (F.col("n_kin") - F.col("both")) * F.col("n_kin") / F.col("n_term") * F.col("weight"))
     disclosure = F.when(rare > 0, F.least(told / rare, F.lit(1.0)) * (1 - F.pow(F.lit(0.5), evidence))).otherwise(0.0)
     return (pairs.join(kin, ["term", "family"]).join(entities, "entity")
             .groupBy("term").agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE))

@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs follow each language and source.
 
 Documents are measured with column functions only. Shares of unwanted characters are
-summarised in mergeable quantile sketches per language and source; a group too
-small to judge by itself borrows the merged sketch of its language, and a language too
-small that of the corpus. A document is rejected when a share lies far above
+summarised in mergeable quantile sketches per language and source. A group's limit is drawn towards
+that of its language, and a language's towards that of the corpus, the more the fewer
+documents it has. A document is rejected when a share lies far above
 what is usual in its group, or when a basic rule fails.
 
 Nulls: a null text counts as one without words (rejected); null languages and sources
@@ -21,12 +21,12 @@ from starmart.llm.tables import once, read, save
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 
-#: Shares that are judged, with the least distance above the upper quartile that counts as far.
-SHARES = {"symbol_share": 0.05, "upper_share": 0.15, "dup_line_share": 0.5, "repeat_share": 0.4}
-#: Interquartile ranges above the upper quartile from which a share is far.
-RANGES = 4.0
-#: Documents below which a group borrows the next larger group's sketch.
-LEAST_GROUP = 100
+#: Shares that are judged, with the quantile that still counts as usual. Good texts hardly have symbols, but some repeat lines.
+SHARES = {"symbol_share": 0.85, "upper_share": 0.99, "dup_line_share": 0.99, "repeat_share": 0.99}
+#: A share is far if it exceeds its quantile by so many times the distance from the median, and a little more.
+DISTANCES, LEAST = 2.0, 0.01
+#: Documents of the larger group that a group's limit is mixed with.
+PRIOR = 100
 SKETCH_K = 400
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -101,14 +101,15 @@ def thresholds(measured: DataFrame) -> DataFrame:
               .join(prefixed(by_lang, "l_"), F.col("lang").eqNullSafe(F.col("l_lang")), "left")
               .join(F.broadcast(prefixed(overall, "o_")), F.lit(True), "left"))  # one row
 
-    def limit(share: str, least: float) -> Column:
-        sketch = (F.when(F.col("g_n") >= LEAST_GROUP, F.col("g_" + share))
-                  .when(F.col("l_n") >= LEAST_GROUP, F.col("l_" + share)).otherwise(F.col("o_" + share)))
-        q = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
-        return q(0.75) + F.greatest(F.lit(least), RANGES * (q(0.75) - q(0.25)))
+    def limit(share: str, upper: float) -> Column:
+        def own(p: str) -> Column:
+            q = lambda rank: F.kll_sketch_get_quantile_double(F.col(p + share), F.lit(rank))
+            return q(upper) + DISTANCES * (q(upper) - q(0.5)) + LEAST
 
-    return save(joined.select("lang", "source", *[limit(s, x).alias("max_" + s) for s, x in SHARES.items()]),
-                "thresholds")
+        mixed = lambda p, wider: F.coalesce((F.col(p + "n") * own(p) + PRIOR * wider) / (F.col(p + "n") + PRIOR), wider)
+        return mixed("g_", mixed("l_", own("o_")))
+
+    return save(joined.select("lang", "source", *[limit(s, x).alias("max_" + s) for s, x in SHARES.items()]), "thresholds")
 
 
 def judged(measured: DataFrame, limits: DataFrame) -> DataFrame:

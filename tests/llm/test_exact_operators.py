@@ -94,6 +94,28 @@ def test_identifiers_seen_once_have_revealing_terms(spark):
     assert out[4] == "the plan is here perhaps, [EMAIL]" and out[5:] == other
 
 
+def test_a_common_provider_does_not_make_ordinary_terms_revealing(spark):
+    """Made-up addresses at one provider, each in a text with two rare words; one name has texts with its own address only."""
+    texts = [f"plain words here rare{i // 2}x again user{i}q@bigmail.example and more" for i in range(600)]
+    texts += [f"plain words here Zebrowski again zz@bigmail.example and more number {i}" for i in range(4)]
+    found = {r.doc_id: r.text for r in personal_data.sanitise(documents(spark, texts)).collect()}
+    assert all(f"rare{i // 2}x" in found[i] for i in range(600))
+    assert not any("Zebrowski" in found[i] for i in range(600, 604))
+
+
+def test_one_more_document_moves_limits_only_a_little(spark):
+    g = random.Random(8)
+    text = lambda share: " ".join(w + "#" * (g.random() < share) for w in (str(g.random())[2:9] for _ in range(80)))
+    limits = []
+    for n in (99, 100, 101):
+        g.seed(8)
+        rows = [(i, text(0.3), "en", "symbols") for i in range(n)] + [(1000 + i, text(0), "en", "plain") for i in range(300)]
+        verdicts = quality_rules.verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+        limits.append({r.doc_id // 1000: r.max_symbol_share for r in verdicts.collect()})
+    assert all(abs(a[1] - b[1]) < 0.005 and abs(a[0] - b[0]) < 0.005 for a, b in itertools.pairwise(limits))
+    assert limits[0][0] > 2 * limits[0][1]
+
+
 def test_copies_do_not_make_ordinary_terms_revealing(spark):
     # Made-up address: "perhaps" stands with it in four texts and without it in six.
     texts = [f"the plan {i} perhaps x@example.com" for i in range(4)] + [f"the plan {i} perhaps" for i in range(6)]
