@@ -81,12 +81,13 @@ def refresh_dashboard(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     and once for the headline tiles, which need exact distinct orders.
     Returns the tiles (revenue, orders, customers) in one row.
     """
-    fact = warehouse.table(DWH_LAYER, "fact_orderdetails")
+    star = warehouse.tables_of_one_run(DWH_LAYER, ["fact_orderdetails", "dim_date"])
+    fact = star["fact_orderdetails"]
     checkpoint_root(spark)
     rollups = q.chart_rollups(fact).checkpoint(eager=True)
     charts = q.charts_from_rollups(
         rollups, warehouse.table(DWH_LAYER, "dim_categories"),
-        warehouse.table(DWH_LAYER, "dim_date"), warehouse.table(DWH_LAYER, "dim_products"),
+        star["dim_date"], warehouse.table(DWH_LAYER, "dim_products"),
         warehouse.table(DWH_LAYER, "dim_customers"))
     warehouse.publish(charts, DWH_LAYER)
     return q.headline_tiles(fact)

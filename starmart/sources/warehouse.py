@@ -157,6 +157,22 @@ class Warehouse:
         """A saved table or view by layer and name (always qualified)."""
         return self.spark.table(self.qualified(layer, name))
 
+    def run_of(self, layer: str, name: str) -> str:
+        """The run whose folder a saved table points at."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}")
+        return described.where("col_name = 'Location'").first()["data_type"].rsplit("/run=", 1)[-1]
+
+    def tables_of_one_run(self, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Saved tables that hold each other's numbers.
+
+        The catalog switches tables one by one.  If a build stops in between, or one of
+        the tables is saved alone, this fails until the next build saves them together.
+        """
+        runs = {name: self.run_of(layer, name) for name in names}
+        if len(set(runs.values())) > 1:
+            raise RuntimeError(f"tables of different builds, build them again together: {runs}")
+        return {name: self.table(layer, name) for name in runs}
+
     def insert_into(self, df: DataFrame, layer: str, name: str,
                     overwrite: bool = False) -> DataFrame:
         """Append (or overwrite) rows into a declared table by column position,

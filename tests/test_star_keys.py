@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.integrity import key_faults
+from starmart.operators.integrity import declared_key_faults
 from starmart.plans import integrity, star
+from starmart.plans.dashboard import refresh_dashboard
+from starmart.schemas import LONG, Column, TableSpec
 from starmart.sources.warehouse import DWH_LAYER, Warehouse
-from tests.conftest import data_dir
+from tests.conftest import canonical, data_dir
 
 
 def test_faults_of_primary_and_foreign_keys(spark):
+    specs = (TableSpec("child", (Column("id", LONG), Column("ref", LONG)), (("ref", "parent", "key"),)),
+             TableSpec("parent", (Column("key", LONG),)))
     child = spark.createDataFrame([(1, 5), (1, 5), (1, None), (2, 6), (None, 7), (None, 7)], "id long, ref long")
     parent = spark.createDataFrame([(5,), (5,), (None,)], "key long")
-    assert tuple(key_faults(child, "id", "child").first()) == ("child", "id", None, 6, 2, 1, 2)
-    assert tuple(key_faults(child, "ref", "child", parent, "key", "parent").first()) == (
-        "child", "ref", "parent", 6, 1, 2, 3)
-    assert tuple(key_faults(child.limit(0), "id", "child").first()) == ("child", "id", None, 0, 0, 0, 0)
+    assert canonical(declared_key_faults({"child": child, "parent": parent}, specs).collect()) == [
+        ("child", "id", None, 6, 2, 1, 2), ("child", "ref", "parent", 6, 1, 2, 3), ("parent", "key", None, 3, 1, 1, 1)]
+    assert canonical(declared_key_faults({"child": child.limit(0), "parent": parent.limit(0)}, specs).collect()) == [
+        ("child", "id", None, 0, 0, 0, 0), ("child", "ref", "parent", 0, 0, 0, 0), ("parent", "key", None, 0, 0, 0, 0)]
 
 
 def test_audit_covers_every_declared_key_of_the_saved_star(spark):
@@ -35,3 +40,12 @@ def test_a_calendar_saved_alone_does_not_renumber_the_star(spark):
     before = warehouse.table(DWH_LAYER, "dim_date").orderBy("dim_dateID").collect()
     assert star.build_dim_date(spark, data_dir("sf0.01")).count() != len(before)
     assert warehouse.table(DWH_LAYER, "dim_date").orderBy("dim_dateID").collect() == before
+
+
+def test_a_dashboard_over_two_builds_is_refused(spark):
+    star.star_build(spark, data_dir("sf0.001"))
+    warehouse = Warehouse.for_session(spark)
+    refresh_dashboard(spark, warehouse)
+    warehouse.publish({"dim_date": warehouse.table(DWH_LAYER, "dim_date").where("dim_dateID > 1")}, DWH_LAYER)
+    with pytest.raises(RuntimeError, match="different builds"):
+        refresh_dashboard(spark, warehouse)
