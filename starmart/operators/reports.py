@@ -276,22 +276,21 @@ def customer_rfm_scores(fact: DataFrame) -> DataFrame:
     A score is 1 + floor(5 W / N), W being the customers strictly worse on
     that measure; W comes from the distributed ``count_below``.
     """
-    buyers = fact.where(F.col("CustomerID").isNotNull())
-    latest = fact.select(F.max(F.to_date("OrderDate"))).scalar()
-    per = buyers.groupBy("CustomerID").agg(
-        F.datediff(latest, F.to_date(F.max("OrderDate"))).cast("int").alias("Recency"),
+    customers = materialize(fact.groupBy("CustomerID").agg(
+        F.unix_date(F.to_date(F.max("OrderDate"))).alias("_day"),
         F.count_distinct("OrderID").alias("Frequency"),
-        F.coalesce(F.sum("FinalPrice"), F.lit(0)).cast("decimal(20,2)").alias("Monetary"))
-    per = materialize(per.withColumn("_negR", -F.col("Recency")))
+        F.coalesce(F.sum("FinalPrice"), F.lit(0)).cast("decimal(20,2)").alias("Monetary")))
+    latest = customers.select(F.max("_day")).scalar()  # orders without a customer count here too
+    per = customers.where(F.col("CustomerID").isNotNull())
     total = per.select(F.count(F.lit(1))).scalar()
 
     def score(w: str) -> F.Column:
         return (F.lit(1) + F.floor(F.lit(5) * F.col(w) / total)).cast("int")
 
-    out = (per.join(count_below(per, "_negR").withColumnRenamed("below", "_wr"), "_negR")
+    out = (per.join(count_below(per, "_day").withColumnRenamed("below", "_wr"), "_day")
            .join(count_below(per, "Frequency").withColumnRenamed("below", "_wf"), "Frequency")
            .join(count_below(per, "Monetary").withColumnRenamed("below", "_wm"), "Monetary"))
-    return out.select("CustomerID", "Recency", "Frequency", "Monetary",
+    return out.select("CustomerID", (latest - F.col("_day")).cast("int").alias("Recency"), "Frequency", "Monetary",
                       score("_wr").alias("R"), score("_wf").alias("F"), score("_wm").alias("M"))
 
 
@@ -309,14 +308,12 @@ def late_arrival_report(orders: DataFrame, late_after_hours: int = 72) -> DataFr
 
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values on more than one row, and whether all their rows are equal
-    (NULL equal to NULL): the smallest and largest whole row then coincide."""
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (df.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"),
-                 F.max(row).alias("_hi"))
+    (NULL equal to NULL).  Equal rows merge first, so a row repeated many times reaches its key's group once."""
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (rows.groupBy(F.col(key).alias("key_value"))
+            .agg(F.sum("_n").alias("copies"), (F.count(F.lit(1)) == 1).alias("identical"))
             .where(F.col("copies") > 1)
-            .select(F.lit(table_name).alias("table_name"), F.col(key).alias("key_value"),
-                    "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+            .select(F.lit(table_name).alias("table_name"), "key_value", "copies", "identical"))
 
 
 def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -348,15 +345,14 @@ def customer_churn_flags(fact: DataFrame, inactive_days: int = 180) -> DataFrame
     """Buying customers with their last order, lifetime revenue and whether
     they have been inactive for more than ``inactive_days`` before the latest
     order date in the fact."""
-    buyers = fact.where(F.col("CustomerID").isNotNull())
-    latest = fact.select(F.max(F.to_date("OrderDate"))).scalar()
-    per = buyers.groupBy("CustomerID").agg(
+    per = materialize(fact.groupBy("CustomerID").agg(
         F.to_date(F.max("OrderDate")).alias("LastOrderDate"),
-        _orders().alias("Orders"), _revenue().alias("Revenue"))
+        _orders().alias("Orders"), _revenue().alias("Revenue")))
+    latest = per.select(F.max("LastOrderDate")).scalar()  # orders without a customer count here too
     idle = F.datediff(latest, F.col("LastOrderDate")).cast("int")
-    return per.select("CustomerID", "LastOrderDate", "Orders", "Revenue",
-                      idle.alias("DaysSinceLastOrder"),
-                      (idle > inactive_days).alias("Churned"))
+    return per.where(F.col("CustomerID").isNotNull()).select(
+        "CustomerID", "LastOrderDate", "Orders", "Revenue",
+        idle.alias("DaysSinceLastOrder"), (idle > inactive_days).alias("Churned"))
 
 
 def product_abc_classes(fact: DataFrame, products: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from starmart.operators import dashboard as q
 from starmart.operators import views as v
 from starmart.operators.fact import dropped_lines, fact_lines_with_landing
 from starmart.plans.inputs import StarInputs
+from starmart.session import materialize
 from starmart.sources.warehouse import DWH_LAYER, Warehouse
 
 
@@ -59,13 +60,17 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     s = StarInputs(spark, source_dir)
     st = s.staging
     staged = st.order_details.select(F.count(F.lit(1))).scalar()
-    fact_n = s.fact_lines.select(F.count(F.lit(1))).scalar()
     dropped = dropped_lines(st.order_details, st.orders, st.products).select(
         F.count(F.lit(1))).scalar()
-    fact_rev = q.total_revenue(s.fact_lines).scalar()
-    cat_rev = (q.category_sales(v.v_sales_by_category(s.fact_lines, s.dim_categories))
+    # The fact is built once; every total below reads its few rows per category and month.
+    sums = materialize(s.fact_lines.groupBy("CategoryID", month_start("OrderDate").alias("YearMonth"))
+                       .agg(F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("Quantity"),
+                            F.sum("FinalPrice").alias("FinalPrice")))
+    fact_n = sums.select(F.coalesce(F.sum("lines"), F.lit(0))).scalar()
+    fact_rev = q.total_revenue(sums).scalar()
+    cat_rev = (q.category_sales(v.v_sales_by_category(sums, s.dim_categories))
                .select(F.sum("TotalSales").cast("decimal(30,2)")).scalar())
-    month_rev = (q.monthly_sales(v.v_sales_trends_by_order_date(s.fact_lines))
+    month_rev = (sums.groupBy("YearMonth").agg(F.sum("FinalPrice").cast("decimal(20,2)").alias("MonthlySales"))
                  .select(F.sum("MonthlySales").cast("decimal(30,2)")).scalar())
     row = spark.range(1).select(
         staged.alias("staged_lines"), fact_n.alias("fact_lines"),

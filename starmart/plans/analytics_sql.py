@@ -23,48 +23,6 @@ SELECT m.YearMonth, m.MonthlySales, p.MonthlySales AS PreviousSales,
          / CAST(p.MonthlySales AS DOUBLE) END AS Growth
 FROM monthly m LEFT JOIN monthly p ON p.YearMonth = m.YearMonth - INTERVAL 1 MONTH"""
 
-LATE_REVENUE_RESTATEMENT_SQL = """
-WITH f AS (
-  SELECT CAST(date_trunc('month', o.OrderDate) AS DATE) AS YearMonth,
-         CAST(od.Quantity * p.Price AS DECIMAL(10,2)) AS FinalPrice,
-         od.landed_at AS line_landed, o.landed_at AS order_landed
-  FROM stg_order_details od JOIN stg_orders o ON od.OrderID = o.OrderID
-  JOIN stg_products p ON od.ProductID = p.ProductID
-  WHERE o.OrderDate IS NOT NULL),
-g AS (
-  SELECT YearMonth,
-         CAST(sum(FinalPrice) FILTER (WHERE
-              line_landed < CAST(YearMonth + INTERVAL 1 MONTH AS TIMESTAMP) + INTERVAL 72 HOUR
-              AND order_landed < CAST(YearMonth + INTERVAL 1 MONTH AS TIMESTAMP)
-                                 + INTERVAL 72 HOUR) AS DECIMAL(20,2)) AS EarlyRevenue,
-         CAST(sum(FinalPrice) AS DECIMAL(20,2)) AS FinalRevenue
-  FROM f GROUP BY YearMonth)
-SELECT YearMonth, EarlyRevenue, FinalRevenue,
-       CAST(coalesce(FinalRevenue, 0) - coalesce(EarlyRevenue, 0) AS DECIMAL(21,2)) AS Restated
-FROM g"""
-
-WAREHOUSE_RECONCILIATION_SQL = STAR_CTES + """
-, dropped AS (
-  SELECT count(*) AS n FROM stg_order_details od
-  WHERE od.OrderID NOT IN (SELECT OrderID FROM stg_orders WHERE OrderDate IS NOT NULL)
-     OR od.ProductID NOT IN (SELECT ProductID FROM stg_products)),
-cat AS (
-  SELECT sum(TotalSales) AS s FROM (
-    SELECT c.CategoryName, sum(f.FinalPrice) AS TotalSales FROM fact f
-    JOIN stg_categories c ON f.CategoryID = c.CategoryID GROUP BY c.CategoryName)),
-mon AS (
-  SELECT sum(m) AS s FROM (
-    SELECT d.year, d.month, sum(f.FinalPrice) AS m FROM fact f
-    JOIN dim_date d ON f.DateID = d.dim_dateID GROUP BY d.year, d.month))
-SELECT (SELECT CAST(count(*) AS BIGINT) FROM stg_order_details) AS staged_lines,
-       (SELECT CAST(count(*) AS BIGINT) FROM fact) AS fact_lines,
-       (SELECT CAST(n AS BIGINT) FROM dropped) AS dropped_lines,
-       (SELECT CAST(sum(FinalPrice) AS DECIMAL(20,2)) FROM fact) AS fact_revenue,
-       (SELECT CAST(s AS DECIMAL(30,2)) FROM cat) AS category_revenue,
-       (SELECT CAST(s AS DECIMAL(30,2)) FROM mon) AS month_revenue,
-       CAST(coalesce((SELECT sum(FinalPrice) FROM fact), 0) - coalesce((SELECT s FROM cat), 0)
-            AS DECIMAL(31,2)) AS revenue_gap"""
-
 CO_PURCHASED_PRODUCT_PAIRS_SQL = STAR_CTES + """
 , op AS (SELECT DISTINCT OrderID, ProductID FROM fact)
 SELECT a.ProductID AS ProductA, b.ProductID AS ProductB, CAST(count(*) AS BIGINT) AS Orders

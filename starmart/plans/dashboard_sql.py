@@ -12,28 +12,6 @@ SELECT CAST(count(DISTINCT OrderID) AS BIGINT) AS TotalOrders FROM fact"""
 UNIQUE_CUSTOMERS_SQL = STAR_CTES + """
 SELECT CAST(count(DISTINCT CustomerID) AS BIGINT) AS UniqueCustomers FROM fact"""
 
-CATEGORY_SALES_SQL = STAR_CTES + """
-, v AS (
-  SELECT c.CategoryName, sum(f.FinalPrice) AS TotalSales
-  FROM fact f JOIN stg_categories c ON f.CategoryID = c.CategoryID GROUP BY c.CategoryName)
-SELECT CategoryName, CAST(TotalSales AS DECIMAL(20,2)) AS TotalSales FROM v
-ORDER BY TotalSales DESC NULLS LAST, CategoryName ASC NULLS LAST"""
-
-TOP_PRODUCTS_SQL = STAR_CTES + """
-, v AS (
-  SELECT p.ProductName, sum(f.FinalPrice) AS TotalRevenue, sum(f.Quantity) AS TotalQuantity
-  FROM fact f JOIN stg_products p ON f.ProductID = p.ProductID GROUP BY p.ProductName)
-SELECT ProductName, CAST(TotalRevenue AS DECIMAL(20,2)) AS TotalRevenue,
-       CAST(TotalQuantity AS BIGINT) AS TotalQuantity
-FROM v ORDER BY TotalRevenue DESC NULLS LAST, ProductName ASC NULLS LAST LIMIT 5"""
-
-COUNTRY_REVENUE_SQL = STAR_CTES + """
-, v AS (
-  SELECT c.Country, c.City, sum(f.FinalPrice) AS TotalRevenue
-  FROM fact f JOIN stg_customers c ON f.CustomerID = c.CustomerID GROUP BY c.Country, c.City)
-SELECT Country, CAST(sum(TotalRevenue) AS DECIMAL(20,2)) AS CountryRevenue FROM v
-GROUP BY Country ORDER BY CountryRevenue DESC NULLS LAST, Country ASC NULLS LAST"""
-
 MONTHLY_CUSTOMERS_SQL = STAR_CTES + """
 SELECT make_date(d.year, d.month, 1) AS YearMonth,
        CAST(count(DISTINCT f.CustomerID) AS BIGINT) AS UniqueCustomers
