@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from starmart.plans import analytics, dashboard, history, reports, star
+from starmart.session import TASK_BYTES
+from starmart.sources.staging import Staging
 from tests.conftest import data_dir
 
 JOBS = [dashboard.total_revenue, dashboard.category_sales, dashboard.top_products,
@@ -95,3 +97,16 @@ def test_a_hot_key_is_split_over_tasks(spark, job):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_tasks_stay_small_unless_the_session_says_otherwise(spark):
+    before = spark.conf.get(TASK_BYTES)
+    try:
+        spark.conf.unset(TASK_BYTES)
+        Staging(spark, data_dir("sf0.001"))
+        assert spark.conf.get(TASK_BYTES) == "8m"
+        spark.conf.set(TASK_BYTES, "32m")
+        Staging(spark, data_dir("sf0.001"))
+        assert spark.conf.get(TASK_BYTES) == "32m"
+    finally:
+        spark.conf.set(TASK_BYTES, before)
