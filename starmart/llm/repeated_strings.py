@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import wordhash
-from starmart.llm.tables import read, save
+from starmart.llm.tables import read, save, save_buckets
 
 LENGTH, PERIOD = 100, 57
 #: Every remainder modulo ``PERIOD`` is a difference of two of these.
@@ -290,6 +290,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     What is left is binary, as a repeated string may begin or end within a character.
     """
     rows = keyed(docs)
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    rows = save_buckets(rows, "texts_by_key", "key", size)  # three joins need all texts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,9 @@ from pyspark.sql.window import Window
 
 from starmart.session import checkpoint_root, new_run_id
 
+#: Bytes of a bucket, which one task reads.
+BUCKET_BYTES = 16 << 20
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -24,6 +27,20 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def save_buckets(df: DataFrame, name: str, key: str, bytes_: int) -> DataFrame:
+    """Like ``save``, for a large table that several steps join by ``key``: it is shuffled here and not again.
+
+    ``bytes_`` is its size. Spark keeps the buckets if there are at least as many as its usual partitions.
+    """
+    spark, table = df.sparkSession, f"{name}_{new_run_id()}"
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), bytes_ // BUCKET_BYTES)
+    (df.repartition(buckets, key).write.format("parquet").option("compression", "zstd").bucketBy(buckets, key)
+     .option("path", f"{checkpoint_root(spark)}/llm/{table}").saveAsTable(table))
+    saved = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the name only; its files stay
+    return saved
+
+
 def once(df: DataFrame, *columns: Column) -> DataFrame:
     """Add costly columns so that each is computed a single time per row.
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import repeated_strings as rs
 
@@ -61,3 +62,17 @@ def test_repeated_rows_shared_ids_and_empty_tables(spark):
     kept = plain_repeats([(0, a), (1, a), (2, b)])
     assert got == sorted([(0, len(a), len(kept[0][3])), (1, len(a), 0), (1, len(b), len(kept[2][3])), (1, len(b), len(kept[2][3])), (2, 50, 50)])
     assert rs.without_repeats(table.limit(0)).count() == 0
+
+
+def test_texts_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(rs, "repeated_spans", lambda rows: rows.select("key", *[F.array(F.lit(1)).alias(c) for c in ("begins", "ends")]).distinct())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = rs.without_repeats(spark.createDataFrame([(i, "made-up text " * i) for i in range(40)], "doc_id long, text string"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 40
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Join" in plan and "Exchange" not in plan
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("texts_by_key")]
