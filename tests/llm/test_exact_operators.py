@@ -198,6 +198,30 @@ def test_near_copy_classes_match_all_pairs(spark, monkeypatch, common, block):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_documents_with_a_common_passage_add_no_rows_to_the_search_of_short_ones(spark, monkeypatch):
+    """Short texts made up mostly of a common passage are searched one by one; long texts that quote it stay out of that."""
+    monkeypatch.setattr(ngram_join, "COMMON", 3)
+    save, steps = ngram_join.save, []
+
+    def counted(df, name):
+        saved = save(df, name)
+        steps.append((name, saved.count() if "key" in saved.columns else 0))
+        return saved
+
+    monkeypatch.setattr(ngram_join, "save", counted)
+    g, largest = random.Random(5), []
+    words = lambda n: " ".join(str(g.random()) for _ in range(n))
+    passage = words(30)
+    short, long = [f"{passage} {words(3)}" for _ in range(10)], [f"{passage} {words(400)}" for _ in range(200)]
+    for n in (20, 200):
+        steps.clear()
+        found = ngram_join.classes(documents(spark, short + long[:n])).collect()
+        assert len({r.component_id for r in found}) == n + 1
+        names = [name for name, _ in steps]
+        largest.append(max(rows for _, rows in steps[names.index("sets-without-own-keys"):]))
+    assert 0 < largest[1] <= 1.5 * largest[0]
+
+
 def test_bucket_bounds_have_the_least_padding():
     for seed in range(20):
         g = random.Random(seed)
