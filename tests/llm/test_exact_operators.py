@@ -222,6 +222,25 @@ def test_documents_with_a_common_passage_add_no_rows_to_the_search_of_short_ones
     assert 0 < largest[1] <= 1.5 * largest[0]
 
 
+def test_texts_of_mostly_common_shingles_look_up_no_more_than_needed(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COMMON", 3)
+    save, rows = ngram_join.save, {}
+
+    def counted(df, name):
+        saved = save(df, name)
+        rows[name] = saved.count() if "key" in saved.columns else 0
+        return saved
+
+    monkeypatch.setattr(ngram_join, "save", counted)
+    g = random.Random(7)
+    words = lambda n: " ".join(str(g.random()) for _ in range(n))
+    passage = words(60)
+    found = ngram_join.classes(documents(spark, [f"{passage} {words(12)}" for _ in range(40)])).collect()
+    assert len({r.component_id for r in found}) == 40
+    # 68 shingles each, of which one that is alike lacks at most 13.
+    assert 0 < max(list(rows.values())[list(rows).index("sets-without-own-keys"):]) <= 40 * 14
+
+
 def test_bucket_bounds_have_the_least_padding():
     for seed in range(20):
         g = random.Random(seed)
