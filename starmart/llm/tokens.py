@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes encoded at a time.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 #: Words kept for later texts and tasks of a worker process; beyond that, the store starts anew.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 300_000
 #: New words encoded as one text.
 TOGETHER = 1000
 #: A letter and the punctuation after it, which is a piece of its own.

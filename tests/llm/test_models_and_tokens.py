@@ -2,11 +2,12 @@
 
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
 
-from starmart.llm import language, quality_model, token_files
+from starmart.llm import language, quality_model, token_files, tokens
 
 
 def test_languages_of_unseen_and_mixed_texts(spark):
@@ -34,6 +35,16 @@ def test_quality_scores_of_unseen_texts(spark):
     assert {r.score for r in quality_model.score_all(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_a_worker_keeps_a_small_store_of_words(monkeypatch):
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(encoder, "learn_each", lambda words: encoder.add(words, np.ones(len(words), int), np.zeros(len(words), np.uint32)))
+    largest = 0
+    for at in range(0, 1_000_000, 100_000):
+        encoder.learn([str(i) for i in range(at, at + 100_000)])
+        largest = max(largest, sys.getsizeof(encoder.numbers) + sum(map(sys.getsizeof, encoder.numbers)))
+    assert largest < 50 << 20
+
+
 def test_token_files_give_back_the_tokenizers_ids(spark, scratch):
     from tokenizers import Tokenizer
 
